@@ -46,6 +46,13 @@ class RoundStore:
         self.spark = spark
         self.root = work_path(spark, "rounds", job, run_key or uuid.uuid4().hex)
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> RoundStore:
+        """A store in an explicit folder (for jobs that keep their own work folder)."""
+        store = cls.__new__(cls)
+        store.spark, store.root = spark, root.rstrip("/")
+        return store
+
     @classmethod
     def for_inputs(cls, spark: SparkSession, job: str, paths: list[str], **params) -> RoundStore:
         """A store keyed by the job's inputs and parameters, so a rerun resumes where it stopped."""

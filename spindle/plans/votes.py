@@ -61,6 +61,9 @@ def run_top_vote_types(spark: SparkSession, input_path: str, output: str, k: int
 LOAD_VOTES_SQL = (
     "SELECT DISTINCT id, post_id, vote_type_id, user_id, creation_time FROM post_votes"
 )
+UPSERT_VOTES_SQL = (
+    "SELECT DISTINCT id, post_id, vote_type_id, user_id, creation_time, loaded_at FROM post_votes"
+)
 VOTERS_BY_POST_SQL = (
     "SELECT post_id, list_sort(list(DISTINCT user_id)) AS user_ids FROM post_votes "
     "WHERE vote_type_id = 5 AND user_id IS NOT NULL GROUP BY post_id HAVING count(DISTINCT user_id) > 10"
