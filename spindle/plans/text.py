@@ -256,3 +256,8 @@ TOP_WORDS_SQL = (
     "SELECT (row_number() OVER (ORDER BY n DESC, term))::INT AS rank, term, n FROM c "
     "QUALIFY rank <= 100"
 )
+COOCCURRENCE_STRIPES_SQL = (
+    f"WITH {_tokens_cte(_DELIMITERS_RE)}, c AS (SELECT a.term AS term1, b.term AS term2, count(*)::BIGINT AS n "
+    "FROM toks a JOIN toks b ON a.line_id = b.line_id AND a.pos < b.pos GROUP BY 1, 2) "
+    "SELECT term1, map_from_entries(list({'k': term2, 'v': n})) AS stripe FROM c GROUP BY term1"
+)
