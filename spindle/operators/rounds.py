@@ -64,6 +64,13 @@ class RoundStore:
     def _path(self, i: int, name: str) -> str:
         return f"{self.root}/round={i:06d}/{name}"
 
+    def static(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table that every round reads (edges, say) once per run and return it read back."""
+        path = f"{self.root}/static/{name}"
+        if not path_exists(self.spark, path + "/_SUCCESS"):
+            df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def latest(self, names: tuple[str, ...]) -> tuple[int, dict[str, DataFrame]] | None:
         """The last round whose tables are all complete, or None."""
         done = [d for d in list_dirs(self.spark, self.root) if d.startswith("round=")]
