@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import strip_trailing_cr, tokens
-from spindle.operators.similarity import approx_set_self_join, set_self_join
+from spindle.operators.similarity import approx_self_join_occurrences, self_join_occurrences
 from spindle.session import ensure_parallelism
 
 _WS = "[ \\t\\n\\r\\f]"
@@ -127,16 +127,16 @@ def search_documents(docs: DataFrame, query: str, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "doc_id", "score")
 
 
-def document_term_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, tokens``: each document's distinct terms."""
-    return document_terms(docs).groupBy("doc_id").agg(F.collect_set("term").alias("tokens"))
+def document_term_occurrences(docs: DataFrame) -> DataFrame:
+    """``set_id, token``: each document (as set_id) with each of its distinct terms."""
+    return document_terms(docs).select(F.col("doc_id").alias("set_id"), F.col("term").alias("token")).distinct()
 
 
 def near_duplicate_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id1, doc_id2, similarity``: document pairs whose term sets have Jaccard >= threshold."""
-    return set_self_join(document_term_sets(docs), threshold, "doc_id", "tokens", "doc_id1", "doc_id2")
+    return self_join_occurrences(document_term_occurrences(docs), threshold, "doc_id1", "doc_id2")
 
 
 def approx_near_duplicate_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Near-duplicate pairs found by MinHash LSH and verified exactly (no wrong pair, few missed)."""
-    return approx_set_self_join(document_term_sets(docs), threshold, "doc_id", "tokens", "doc_id1", "doc_id2")
+    return approx_self_join_occurrences(document_term_occurrences(docs), threshold, "doc_id1", "doc_id2")

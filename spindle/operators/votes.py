@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindle.operators.similarity import approx_set_self_join, set_self_join
+from spindle.operators.similarity import approx_self_join_occurrences, self_join_occurrences
 
 VOTE_COLUMNS = ["id", "post_id", "vote_type_id", "user_id", "creation_time"]
 
@@ -57,20 +57,23 @@ def top_vote_types(votes: DataFrame, k: int = 5) -> DataFrame:
     return top_counts(vote_type_post_counts(votes), "vote_type_id", "n_posts", k)
 
 
-def voter_sets(votes: DataFrame, vote_type: int = 5) -> DataFrame:
-    """``post_id, tokens``: each post's distinct identified voters of one vote type, as strings."""
+def voter_occurrences(votes: DataFrame, vote_type: int = 5) -> DataFrame:
+    """``set_id, token``: each post (as set_id) with each distinct identified voter of one vote type."""
     voters = votes.where((F.col("vote_type_id") == vote_type) & F.col("user_id").isNotNull())
-    return voters.groupBy("post_id").agg(F.collect_set(F.col("user_id").cast("string")).alias("tokens"))
+    return voters.select(F.col("post_id").alias("set_id"), F.col("user_id").alias("token")).distinct()
 
 
 def similar_posts_by_voters(votes: DataFrame, threshold: float = 0.5, vote_type: int = 5) -> DataFrame:
-    """``post_id1, post_id2, similarity``: post pairs whose voter sets have Jaccard >= threshold."""
-    return set_self_join(voter_sets(votes, vote_type), threshold, "post_id", "tokens", "post_id1", "post_id2")
+    """``post_id1, post_id2, similarity``: post pairs whose voter sets have Jaccard >= threshold.
+
+    Voter sets stay as (post, voter) rows throughout; no post's voters are gathered into one array.
+    """
+    return self_join_occurrences(voter_occurrences(votes, vote_type), threshold, "post_id1", "post_id2")
 
 
 def approx_similar_posts_by_voters(votes: DataFrame, threshold: float = 0.5, vote_type: int = 5) -> DataFrame:
     """Similar post pairs found by MinHash LSH and verified exactly (no wrong pair, few missed)."""
-    return approx_set_self_join(voter_sets(votes, vote_type), threshold, "post_id", "tokens", "post_id1", "post_id2")
+    return approx_self_join_occurrences(voter_occurrences(votes, vote_type), threshold, "post_id1", "post_id2")
 
 
 def approx_distinct_voters_by_post(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
