@@ -4,7 +4,8 @@
   ``epsilon`` of its token count, so the shuffle carries at most 1/epsilon rows per partition whatever
   the vocabulary. A term loses at most epsilon * N_p of its count in each partition, so every
   estimate undercounts by at most epsilon * N over the corpus.
-- Distinct counts: HyperLogLog++ (``approx_count_distinct``).
+- Distinct counts: HyperLogLog sketches (``hll_sketch_agg``, compact binary sketches that merge
+  cheaply across partitions; ``lg_k`` sets the precision, relative error about 1.04 / 2^(lg_k / 2)).
 - Quantiles: Greenwald-Khanna summaries (``percentile_approx``).
 """
 
@@ -50,11 +51,11 @@ def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = HEAVY_HITT
     return heavy_hitters(terms, epsilon).orderBy(F.desc("n_est"), "term").limit(k)
 
 
-def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """``n_terms_est``: HyperLogLog++ estimate of the number of distinct words."""
+def approx_vocabulary_size(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """``n_terms_est``: HyperLogLog estimate of the number of distinct words (about 0.4% error at lg_k 16)."""
     arrays = text._token_arrays(lines, "delimiters", "line_id", "line")
     return arrays.select(F.explode("toks").alias("term")).agg(
-        F.approx_count_distinct("term", rsd).cast("bigint").alias("n_terms_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).cast("bigint").alias("n_terms_est")
     )
 
 
@@ -67,12 +68,16 @@ def approx_word_length_quantiles(lines: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def approx_distinct_by_key(df: DataFrame, key: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
-    """``key, out``: HyperLogLog++ distinct count of ``value`` per ``key`` over non-null values."""
+def approx_distinct_by_key(df: DataFrame, key: str, value: str, out: str, lg_k: int = 14) -> DataFrame:
+    """``key, out``: HyperLogLog distinct count of ``value`` per ``key`` over non-null values.
+
+    Small groups stay exact (the sketch lists its values until it fills); large ones carry about
+    0.8% relative error at lg_k 14.
+    """
     return (
         df.where(F.col(value).isNotNull())
         .groupBy(key)
-        .agg(F.approx_count_distinct(value, rsd).cast("bigint").alias(out))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("bigint").alias(out))
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.operators.sketches import approx_distinct_by_key
 from spindle.operators.similarity import approx_self_join_occurrences, self_join_occurrences
 
 VOTE_COLUMNS = ["id", "post_id", "vote_type_id", "user_id", "creation_time"]
@@ -76,10 +77,6 @@ def approx_similar_posts_by_voters(votes: DataFrame, threshold: float = 0.5, vot
     return approx_self_join_occurrences(voter_occurrences(votes, vote_type), threshold, "post_id1", "post_id2")
 
 
-def approx_distinct_voters_by_post(votes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``post_id, approx_voters``: HyperLogLog++ estimate of distinct identified voters per post."""
-    return (
-        votes.where(F.col("user_id").isNotNull())
-        .groupBy("post_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_voters"))
-    )
+def approx_distinct_voters_by_post(votes: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``post_id, approx_voters``: HyperLogLog estimate of distinct identified voters per post."""
+    return approx_distinct_by_key(votes, "post_id", "user_id", "approx_voters", lg_k)
