@@ -12,7 +12,8 @@ import hashlib
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from spindle.session import list_dirs, path_exists, work_path
 
@@ -87,3 +88,15 @@ class RoundStore:
             df.write.mode("overwrite").parquet(self._path(i, n))
             out[n] = self.spark.read.parquet(self._path(i, n))
         return out
+
+    def save_counting(self, i: int, name: str, df: DataFrame, changed: Column) -> tuple[DataFrame, int]:
+        """Write round ``i``'s table and count its rows matching ``changed`` during the same write.
+
+        The count comes from an observation on the write itself, so checking for convergence needs
+        no extra pass over the data.
+        """
+        obs = Observation(f"{name}-{i}-{uuid.uuid4().hex[:8]}")
+        observed = df.observe(obs, F.sum(F.when(changed, 1).otherwise(0)).alias("changed"))
+        out = self.save(i, {name: observed})[name]
+        return out, int(obs.get.get("changed") or 0)
+
