@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import strip_trailing_cr, tokens
+from spindle.operators.text import explode_tokens
 from spindle.operators.similarity import approx_self_join_occurrences, self_join_occurrences
 from spindle.session import ensure_parallelism
 
@@ -56,7 +57,7 @@ def parse_documents(doc_lines: DataFrame, key: str = "line_key", raw: str = "raw
 def document_terms(docs: DataFrame) -> DataFrame:
     """``doc_id, term``: one row per term occurrence (whitespace tokens, lower-cased)."""
     docs = ensure_parallelism(docs.select("doc_id", "text"), "doc_id")
-    return docs.select("doc_id", F.explode(tokens(F.col("text"), "whitespace")).alias("term"))
+    return explode_tokens(docs.select("doc_id", tokens(F.col("text"), "whitespace").alias("toks")), ["doc_id"], "toks")
 
 
 def term_postings(docs: DataFrame) -> DataFrame:

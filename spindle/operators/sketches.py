@@ -47,14 +47,14 @@ def heavy_hitters(terms: DataFrame, epsilon: float = HEAVY_HITTER_EPSILON) -> Da
 def approx_top_words(lines: DataFrame, k: int = 100, epsilon: float = HEAVY_HITTER_EPSILON) -> DataFrame:
     """``term, n_est``: the k most frequent words, each count within epsilon * N of the truth."""
     arrays = text._token_arrays(lines, "delimiters", "line_id", "line")
-    terms = arrays.select(F.explode("toks").alias("term"))
+    terms = text.explode_tokens(arrays, [], "toks")
     return heavy_hitters(terms, epsilon).orderBy(F.desc("n_est"), "term").limit(k)
 
 
 def approx_vocabulary_size(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     """``n_terms_est``: HyperLogLog estimate of the number of distinct words (about 0.4% error at lg_k 16)."""
     arrays = text._token_arrays(lines, "delimiters", "line_id", "line")
-    return arrays.select(F.explode("toks").alias("term")).agg(
+    return text.explode_tokens(arrays, [], "toks").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).cast("bigint").alias("n_terms_est")
     )
 

@@ -19,6 +19,18 @@ from spindle.session import ensure_parallelism
 PAIR_BLOCK = 128
 
 
+def explode_tokens(df: DataFrame, keep: list[str], arr: str, out: str = "term", pos: str | None = None) -> DataFrame:
+    """One row per element of the array column ``arr`` (with its 0-based position as ``pos``).
+
+    A plain ``explode`` makes Catalyst infer a non-empty filter on its input and evaluate the whole
+    tokenizer twice (once in the filter, once in the projection); the outer form gets no such filter,
+    and the single placeholder row of an empty array is dropped instead.
+    """
+    gen = F.posexplode_outer(arr).alias(pos, out) if pos else F.explode_outer(arr).alias(out)
+    df = df.select(*keep, gen).where(F.col(out).isNotNull())
+    return df.withColumn(pos, F.col(pos).cast("int")) if pos else df
+
+
 def clean_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """The same rows with one trailing carriage return removed from each line."""
     return lines.withColumn(line, strip_trailing_cr(F.col(line)))
@@ -39,24 +51,19 @@ def _token_arrays(lines: DataFrame, mode: str, key: str, line: str, alphabetic:
 
 def tokenize(lines: DataFrame, mode: str = "delimiters", key: str = "line_id", line: str = "line") -> DataFrame:
     """One row per token occurrence: ``key, pos, term`` with ``pos`` 0-based within the line."""
-    arrays = _token_arrays(lines, mode, key, line)
-    return arrays.select(key, F.posexplode("toks").alias("pos", "term")).withColumn("pos", F.col("pos").cast("int"))
+    return explode_tokens(_token_arrays(lines, mode, key, line), [key], "toks", "term", "pos")
 
 
 def alphabetic_terms(lines: DataFrame, key: str = "line_id", line: str = "line") -> DataFrame:
     """Tokens (``regex`` rule) that start with a letter a to z, positions renumbered after dropping."""
-    arrays = _token_arrays(lines, "regex", key, line, alphabetic=True)
-    return arrays.select(key, F.posexplode("toks").alias("pos", "term")).withColumn("pos", F.col("pos").cast("int"))
+    return explode_tokens(_token_arrays(lines, "regex", key, line, alphabetic=True), [key], "toks", "term", "pos")
 
 
 def _pair_blocks(arrays: DataFrame, key: str, block: int) -> DataFrame:
     """Split each token array into rows of up to ``block`` start positions with the tokens after them."""
     n = F.size("toks")
-    blocks = arrays.where(n >= 2).select(
-        key,
-        "toks",
-        F.explode(F.sequence(F.lit(0), F.floor((n - 2) / block).cast("int"))).alias("blk"),
-    )
+    starts = F.when(n >= 2, F.sequence(F.lit(0), F.floor((n - 2) / block).cast("int")))
+    blocks = explode_tokens(arrays.withColumn("starts", starts), [key, "toks"], "starts", "blk")
     blocks = blocks.select(
         key,
         F.col("blk").cast("int").alias("blk"),
@@ -101,7 +108,7 @@ def term_pairs(
 def word_count(lines: DataFrame, mode: str = "delimiters", key: str = "line_id", line: str = "line") -> DataFrame:
     """``term, n``: occurrences of every token over all lines."""
     arrays = _token_arrays(lines, mode, key, line)
-    return arrays.select(F.explode("toks").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return explode_tokens(arrays, [], "toks").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def raw_word_count(lines: DataFrame, key: str = "line_id", line: str = "line") -> DataFrame:
@@ -111,7 +118,7 @@ def raw_word_count(lines: DataFrame, key: str = "line_id", line: str = "line") -
 
 def _letter_terms(lines: DataFrame, key: str, line: str) -> DataFrame:
     arrays = _token_arrays(lines, "regex", key, line, alphabetic=True)
-    return arrays.select(F.explode("toks").alias("term")).select(first_letter(F.col("term")).alias("letter"), "term")
+    return explode_tokens(arrays, [], "toks").select(first_letter(F.col("term")).alias("letter"), "term")
 
 
 def letter_count(lines: DataFrame, key: str = "line_id", line: str = "line") -> DataFrame:
@@ -165,7 +172,7 @@ def _pair_totals(arrays: DataFrame) -> DataFrame:
     A token at position i of an m-token line starts m - 1 - i pairs, so the totals need one pass over
     the tokens and never touch the (much larger) pair counts.
     """
-    occ = arrays.select(F.size("toks").alias("m"), F.posexplode("toks").alias("pos", "term1"))
+    occ = explode_tokens(arrays.withColumn("m", F.size("toks")), ["m"], "toks", "term1", "pos")
     return (
         occ.groupBy("term1")
         .agg(F.sum(F.col("m") - 1 - F.col("pos")).alias("total"))
