@@ -154,11 +154,12 @@ def cooccurrence_pairs(
 
 
 def cooccurrence_stripes(lines: DataFrame, mode: str = "delimiters", key: str = "line_id", line: str = "line") -> DataFrame:
-    """``term1, stripe``: the co-occurrence counts of each first term as one map term2 -> n."""
+    """``term1, stripe``: the co-occurrence counts of each first term as one map term2 -> n.
+
+    Keys are unique once the pairs are counted; entries keep no order (reports sort when written).
+    """
     pairs = cooccurrence_pairs(lines, mode, key, line)
-    return pairs.groupBy("term1").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("term2", "n")))).alias("stripe")
-    )
+    return pairs.groupBy("term1").agg(F.map_from_entries(F.collect_list(F.struct("term2", "n"))).alias("stripe"))
 
 
 def flatten_stripes(stripes: DataFrame) -> DataFrame:
