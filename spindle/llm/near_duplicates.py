@@ -164,6 +164,17 @@ def near_duplicates(
     return usable.join(labelled, ["k1", "k2"]).select("id", "class_id", "links").unionByName(rest).withColumnRenamed("id", doc_id)
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with all their columns, without all but one document of each class.
+
+    The document whose id names the class stays, as do rows with a null id. Rows that repeat that id
+    stay together.
+    """
+    copies = near_duplicates(docs.select(doc_id, text), doc_id, text).where(F.col(doc_id) != F.col("class_id"))
+    gone = copies.select(F.col(doc_id).alias("gone_id")).distinct()
+    return docs.join(gone, docs[doc_id].cast("long") == F.col("gone_id"), "left_anti")
+
+
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate class (five-word n-grams, similarity 0.8 or more) and its links."""
     return near_duplicates(read(spark, folder, "documents"))
