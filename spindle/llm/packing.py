@@ -10,12 +10,16 @@ of thousands of pieces leave almost no padding, so packing needs no view of the
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +27,28 @@ from pyspark.sql import functions as F
 from spindle.llm.tables import read, stored
 
 SEQUENCE, END_ID = 2048, 1
-#: Pieces packed together, on average, and characters tokenised at once.
-GROUP_PIECES, CHUNK_CHARS = 16_384, 1 << 22
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Pieces packed together, on average, and bytes of text tokenised at once.
+GROUP_PIECES, CHUNK_BYTES = 16_384, 1 << 22
+#: Words whose ids a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 1_000_000
+
+
+#: Combining marks, which may compose differently with small letters, and the start of special tokens.
+_AS_WRITTEN = re.compile("[\u0300-\u036f]|<\\|")
+
+
+def _folded(text: str) -> str:
+    """The text with A-Z in lower case and line feeds as spaces, which the vocabulary treats alike."""
+    if not _AS_WRITTEN.search(text):
+        text = text.encode().lower().decode()  # bytes.lower leaves other letters alone
+    return text.replace("\n", " ")
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins characters across a space or a line feed.
 
     Each different word is encoded once and remembered; texts are then assembled with numpy. Only for
-    vocabularies that drop white space, as ``word_bpe_49k.json`` does.
+    vocabularies that drop white space and case, as ``word_bpe_49k.json`` does.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -52,17 +67,17 @@ class WordTokenizer:
         words: list[str | None] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
-            words += text.replace("\n", " ").split(" ")
+            words += _folded(text).split(" ")
             words.append(None)
             ends[i + 1] = len(words)
         if len(self._code) > REMEMBERED_WORDS:
             self._forget()
-        new = list({w for w in words if w not in self._code})
+        new = list(set(words) - self._code.keys())
         if new:
-            found = [e.ids for e in self._tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self._code.update(zip(new, range(len(self._code), len(self._code) + len(new))))
-            self._ids.append(np.fromiter((i for ids in found for i in ids), np.uint32))
-            self._bounds.append(self._bounds[-1][-1] + np.cumsum([len(ids) for ids in found]))
+            self._ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+            self._bounds.append(self._bounds[-1][-1] + np.cumsum(list(map(len, found))))
             self._ids, self._bounds = [np.concatenate(self._ids)], [np.concatenate(self._bounds)]
         known, bounds = self._ids[0], self._bounds[0]
         codes = np.fromiter(map(self._code.__getitem__, words), np.int64, len(words))
@@ -71,17 +86,23 @@ class WordTokenizer:
         return known[np.arange(upto[-1]) + np.repeat(bounds[codes] - upto[:-1], lengths)], upto[ends]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, end_id: int) -> WordTokenizer:
+    """One tokenizer per worker process, which keeps the words it knows from task to task."""
+    return WordTokenizer(path, end_id)
+
+
 def _pieces(path: str, end_id: int, size: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path, end_id)
+        encoder = _tokenizer(path, end_id)
         draw = np.random.default_rng([7, TaskContext.get().partitionId()])
         for batch in batches:
-            chars = np.cumsum([0, *(len(t or "") for t in batch.column(1).to_pylist())])
+            upto = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()])
             first = 0
             while first < batch.num_rows:
-                last = max(first + 1, int(np.searchsorted(chars, chars[first] + CHUNK_CHARS, side="right")) - 1)
+                last = max(first + 1, int(np.searchsorted(upto, upto[first] + CHUNK_BYTES, side="right")) - 1)
                 part = batch.slice(first, last - first)
-                ids, offsets = tokenizer.encode(part.column(1).fill_null("").to_pylist())
+                ids, offsets = encoder.encode(part.column(1).fill_null("").to_pylist())
                 totals = np.diff(offsets)
                 count = -(-totals // size)
                 doc = np.repeat(np.arange(len(totals)), count)
