@@ -29,8 +29,8 @@ _FOLD[65:91] += 32
 _FOLD[:65] = _FOLD[91:97] = _FOLD[123:128] = 32  # digits, punctuation and white space all separate words
 
 
-def gram_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(first, rows, row, gram, count)`` for parts of a text column: how often each row has each n-gram class."""
+def grams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(first, rows, row, gram)`` for parts of a text column: the n-gram classes of each row, in order."""
     column = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
@@ -45,8 +45,7 @@ def gram_counts(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
             packed = (packed << np.uint32(8)) | folded[j : j + n]
         whole = (row[:n] == row[GRAM - 1 :]) & (packed != 0x20202020)
         gram = (packed[whole] * np.uint32(2654435761)) >> np.uint32(32 - CLASSES.bit_length() + 1)
-        keys, counts = np.unique(row[:n][whole] * CLASSES + gram, return_counts=True)
-        yield first, last - first, keys // CLASSES, keys % CLASSES, counts
+        yield first, last - first, row[:n][whole], gram.astype(np.int64)
         first = last
 
 
@@ -56,15 +55,13 @@ def _profile_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         languages = batch.column(0).dictionary_encode()
         names, codes = languages.dictionary.to_pylist(), languages.indices.to_numpy(zero_copy_only=False)
-        for first, rows, row, gram, count in gram_counts(batch.column(1)):
-            code = codes[first : first + rows][row]
-            for c in np.unique(code).tolist():
-                mine = code == c
-                total = totals.setdefault(names[c], np.zeros(CLASSES))
-                total += np.bincount(gram[mine], count[mine], CLASSES)
+        for first, rows, row, gram in grams(batch.column(1)):
+            seen = np.bincount(codes[first : first + rows][row] * CLASSES + gram, minlength=len(names) * CLASSES)
+            for name, count in zip(names, seen.reshape(-1, CLASSES)):
+                totals[name] = totals.get(name, 0) + count
     for name, total in totals.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array([name] * CLASSES), pa.array(np.arange(CLASSES)), pa.array(total.astype(np.int64))], ["lang", "gram", "count"]
+            [pa.array([name] * CLASSES), pa.array(np.arange(CLASSES)), pa.array(total)], ["lang", "gram", "count"]
         )
 
 
@@ -81,46 +78,49 @@ def language_profiles(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     return names, np.log(table / table.sum(0))
 
 
-def _mixture(p: np.ndarray, row: np.ndarray, count: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions of the ``allowed`` languages in each document, and the log-likelihoods they reach."""
-    share = allowed / allowed.sum(1, keepdims=True)
-    total = np.add.reduceat(count, starts)[:, None]
-    for _ in range(STEPS):
-        joint = share[row] * p
-        joint *= (count / np.maximum(joint.sum(1), 1e-30))[:, None]
-        share = np.add.reduceat(joint, starts, axis=0) / total
-    reached = np.add.reduceat(count * np.log(np.maximum((share[row] * p).sum(1), 1e-30)), starts)
-    return share, reached
+def _mixture(p: np.ndarray, starts: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the ``allowed`` languages in each document, and the log-likelihoods they reach.
+
+    ``p`` holds one row per language and one column per n-gram, document after document.
+    """
+    share = allowed / allowed.sum(0)
+    for step in range(STEPS + 1):
+        joint = [np.repeat(s, sizes) * q for s, q in zip(share, p)]
+        total = np.maximum(sum(joint), np.float32(1e-30))
+        if step == STEPS:
+            return share, np.add.reduceat(np.log(total), starts, dtype=np.float64)
+        share = np.array([np.add.reduceat(j / total, starts) for j in joint], np.float32) / sizes.astype(np.float32)
 
 
-def infer_languages(log_p: np.ndarray, rows: int, row: np.ndarray, gram: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Proportions of every language in each of ``rows`` documents: zero outside the selected set, or for no n-grams.
+def infer_languages(log_p: np.ndarray, rows: int, row: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Shares of every language in each of ``rows`` documents: zero outside the selected set, or for no n-grams.
 
     A document whose best single language comes within the penalty of the full mixture is settled at
     once, as no other set can do better. Others try the two, three, ... most frequent languages.
     """
-    out = np.zeros((rows, log_p.shape[1]))
-    present, starts = np.unique(row, return_index=True)
-    if not len(present) or not log_p.shape[1]:
+    out = np.zeros((rows, len(log_p)))
+    sizes = np.bincount(row, minlength=rows)
+    present = np.flatnonzero(sizes)
+    if not len(present) or not len(log_p):
         return out
-    weight, scores = count.astype(float), log_p[gram]
-    single = np.add.reduceat(scores * weight[:, None], starts, axis=0)
-    best = single.max(1)
-    chosen = np.eye(log_p.shape[1])[single.argmax(1)]
-    p, dense = np.exp(scores), np.repeat(np.arange(len(present)), np.diff(np.append(starts, len(row))))
-    cost = PENALTY * np.log(np.add.reduceat(weight, starts) + 1)
-    full, reached = _mixture(p, dense, weight, starts, np.ones_like(chosen))
-    for size in range(2, log_p.shape[1] + 1):
-        open_docs = np.flatnonzero(reached - best > cost)  # the full mixture bounds what any set can reach
-        if not len(open_docs):
+    sizes = sizes[present]
+    starts = np.cumsum(sizes) - sizes
+    scores = log_p[:, gram]
+    single = np.add.reduceat(scores, starts, axis=1, dtype=np.float64)
+    chosen, best = np.eye(len(log_p))[single.argmax(0)], single.max(0)
+    cost = PENALTY * np.log(sizes + 1)
+    p = np.exp(scores)
+    full, reached = _mixture(p, starts, sizes, np.ones((len(log_p), len(present)), np.float32))
+    for size in range(2, len(log_p) + 1):
+        left = np.flatnonzero(reached - best > cost)  # the full mixture bounds what any set can reach
+        if not len(left):
             break
-        ranks = np.argsort(np.argsort(-full[open_docs], axis=1, kind="stable"), axis=1)
-        mine = np.isin(dense, open_docs)
-        new, begins = np.unique(dense[mine], return_inverse=True)[1], np.unique(dense[mine], return_index=True)[1]
-        share, value = _mixture(p[mine], new, weight[mine], begins, (ranks < size).astype(float))
-        value = value - (size - 1) * cost[open_docs]
-        better = value > best[open_docs]
-        chosen[open_docs[better]], best[open_docs[better]] = share[better], value[better]
+        ranks = np.argsort(np.argsort(-full[:, left], axis=0, kind="stable"), axis=0)
+        mine = np.repeat(np.isin(np.arange(len(present)), left), sizes)
+        share, value = _mixture(p[:, mine], np.cumsum(sizes[left]) - sizes[left], sizes[left], (ranks < size).astype(np.float32))
+        value = value - (size - 1) * cost[left]
+        better = value > best[left]
+        chosen[left[better]], best[left[better]] = share.T[better], value[better]
     out[present] = chosen
     return out
 
@@ -139,11 +139,11 @@ def identify_languages(docs: DataFrame, learn: Column, doc_id: str = "doc_id", t
         docs[text].cast("string").alias("text"), docs[lang].cast("string").alias("lang"),
     )
     names, log_p = language_profiles(rows.where("learn and letters and lang is not null").select("lang", "text"))
-    shared = docs.sparkSession.sparkContext.broadcast(log_p.astype(np.float32))
+    shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(log_p.T, np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = [infer_languages(shared.value, rows, row, gram, count) for _, rows, row, gram, count in gram_counts(batch.column(3))]
+            shares = [infer_languages(shared.value, rows, row, gram) for _, rows, row, gram in grams(batch.column(3))]
             share = np.concatenate([*shares, np.zeros((0, len(names)))])
             known = batch.column(2).to_numpy(zero_copy_only=False).astype(bool) & bool(names)
             top = share.argmax(1) if names else np.zeros(len(share), int)
