@@ -31,8 +31,9 @@ LEAST_WORDS, SIMILARITY = 50, 0.8
 GAP_COST = 0.25
 #: Longest gap that is aligned word by word; a longer one counts as different.
 ALIGNED_GAP = 64
-#: An extension ends where it has lost this many words more than it gained.
-DROP = 8
+#: In an extension, words that differ count so many times as much as words that agree, and it ends
+#: where it has lost this much.
+DIFFERENCE, DROP = 4, 16
 
 
 def seed_positions(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +154,7 @@ def _common(a: list[int], b: list[int]) -> int:
 
 def _extension(same: np.ndarray) -> tuple[int, int]:
     """``(words, matches)``: how far to extend along words that agree or not."""
-    gain = np.cumsum(np.where(same, 1, -1))
+    gain = np.cumsum(np.where(same, 1, -DIFFERENCE))
     lost = np.flatnonzero(np.maximum.accumulate(np.maximum(gain, 0)) - gain > DROP)
     gain = gain[: lost[0]] if len(lost) else gain
     best = int(gain.argmax()) + 1 if len(gain) and gain.max() > 0 else 0
@@ -174,6 +175,13 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[list[int]]) -> tuple[int, in
     return x - before, v + after, y - before, w + after, matches + more + again
 
 
+def _passage(a: np.ndarray, b: np.ndarray, chain: list[list[int]], least_words: int, similarity: float) -> tuple | None:
+    """The aligned span of a chain and its similarity, if it is long and similar enough."""
+    *span, matches = align(a, b, chain)
+    alike = matches / max(span[1] - span[0], span[3] - span[2])
+    return (*span, alike) if span[1] - span[0] >= least_words and alike >= similarity else None
+
+
 def _rows(column: pa.Array) -> Iterator[tuple[Words, int]]:
     for part in hashed_words(column):
         for i in range(part.rows):
@@ -200,10 +208,12 @@ def _aligned(least_words: int, similarity: float):
             keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
             for key, (p, i), (q, j) in zip(keys, _rows(batch.column(3)), _rows(batch.column(4))):
                 a, b = p.hashes[p.offsets[i] : p.offsets[i + 1]], q.hashes[q.offsets[j] : q.offsets[j + 1]]
-                start, end, other_start, other_end, matches = align(a, b, key[2])
-                alike = matches / max(end - start, other_end - other_start)
-                if end - start >= least_words and alike >= similarity:
-                    found.append((*key[:2], start, end, other_start, other_end, *_characters(p, i, start, end), alike))
+                # A chain that bridges too much to count as a whole may hold passages that do.
+                for chain in [key[2]], [[segment] for segment in key[2]] if len(key[2]) > 1 else []:
+                    spans = {span for c in chain if (span := _passage(a, b, c, least_words, similarity))}
+                    found += [(*key[:2], *span[:4], *_characters(p, i, *span[:2]), span[4]) for span in sorted(spans)]
+                    if spans:
+                        break
             columns = zip(*found) if found else [[]] * len(names)
             kinds = [pa.int64()] * (len(names) - 1) + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
