@@ -29,7 +29,9 @@ GRAM, PIECE = 5, 32
 #: Most labelled texts of each class to train on, and their greatest length in characters.
 TRAIN_TEXTS, TRAIN_CHARS = 1500, 20_000
 #: Passes over the training windows; in the first ones they are drawn at random.
-PASSES, RANDOM_PASSES, PER_TEXT, BATCH, RATE = 14, 5, 4, 256, 0.02
+PASSES, RANDOM_PASSES, PER_TEXT, BATCH, RATE = 16, 4, 4, 256, 0.02
+#: Share of each parameter that a step takes back, relative to the rate.
+DECAY = np.float32(0.02)
 #: Windows scored at once.
 BLOCK = 1 << 13
 
@@ -189,7 +191,7 @@ class WindowNetwork:
             m += 0.1 * (g[name] - m)
             s += 0.01 * (g[name] ** 2 - s)
             step = (m / (1 - 0.9**self._updates)) / (np.sqrt(s / (1 - 0.99**self._updates)) + 1e-7)
-            self.p[name] -= np.float32(RATE) * step
+            self.p[name] -= np.float32(RATE) * (step + DECAY * self.p[name])
 
     def score(self, part: Words) -> np.ndarray:
         """The greatest log-odds among each text's windows; minus infinity for a text without words."""
@@ -214,7 +216,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES) -> WindowN
     parts = []
     for part in hashed_words(pa.array(texts, pa.large_string())):
         parts.append((Vocabulary(part), labels[part.first : part.first + part.rows].astype(np.float32)))
-    balance = np.float32(max((labels == 0).sum(), 1) / max((labels == 1).sum(), 1))
+    balance = np.float32(min(3, (labels == 0).sum() / max((labels == 1).sum(), 1)))
     for step in range(passes):
         for v, y in parts:
             rank = draw.random(len(v.text)) if step < RANDOM_PASSES else -network._worst(v, len(y))[1]
@@ -224,7 +226,7 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES) -> WindowN
             for low in range(0, len(chosen), BATCH):
                 batch = chosen[low : low + BATCH]
                 label = y[v.text[batch]]
-                network.train_on(v, v.windows[:, batch], label, np.where(label > 0, min(balance, np.float32(3)), np.float32(1)))
+                network.train_on(v, v.windows[:, batch], label, np.where(label > 0, balance if step < RANDOM_PASSES else np.float32(1), np.float32(1)))
     return network
 
 
