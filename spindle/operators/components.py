@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spindle.session import fresh_work_path
+from spindle.operators.rounds import RoundStore
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,27 +38,30 @@ def contract_step(edges: DataFrame) -> DataFrame:
     return _small_star(_large_star(edges).distinct()).distinct()
 
 
-def star_labels(edges: DataFrame) -> DataFrame:
+def star_labels(edges: DataFrame, store: RoundStore | None = None) -> DataFrame:
     """``id, component`` for every vertex of ``src, dst`` edges: the least vertex of its component.
 
     Direction, repeated edges and loops do not matter; edges with a null end are ignored. Every step is
-    written to the shared work folder and read back, so lineage stays short and a lost executor costs
-    at most one step. An empty edge list gives no rows.
+    written to the shared work folder and read back, so lineage stays short, a lost executor costs at
+    most one step, and a run stopped with a ``store`` of its own continues from its last step. An empty
+    edge list gives no rows.
     """
-    spark = edges.sparkSession
-    root = fresh_work_path(spark, "components")
+    store = store or RoundStore(edges.sparkSession, "components")
     ends = edges.where("src is not null and dst is not null").select("src", "dst")
-    loops = ends.select(F.col("src").alias("id")).unionByName(ends.select(F.col("dst").alias("id"))).distinct()
-    current, seen, step = ends.where("src != dst"), None, 0
+    vertices = ends.select(F.col("src").alias("id")).unionByName(ends.select(F.col("dst").alias("id"))).distinct()
+    done = store.latest(("edges",))
+    step, current, seen = (done[0], done[1]["edges"], None) if done else (0, ends.where("src != dst"), None)
     while True:
+        step += 1
         watch = Observation(f"edges-{uuid.uuid4().hex[:8]}")
         digest = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
-        contract_step(current).observe(watch, F.count(F.lit(1)).alias("n"), digest.alias("h")).write.parquet(f"{root}/{step}")
-        current = spark.read.parquet(f"{root}/{step}")
+        watched = contract_step(current).observe(watch, F.count(F.lit(1)).alias("n"), digest.alias("h"))
+        current = store.save(step, {"edges": watched})["edges"]
         now = (watch.get["n"], watch.get["h"])
         if now == seen or not now[0]:
             break
-        seen, step = now, step + 1
-    return loops.join(current.select(F.col("src").alias("id"), F.col("dst").alias("m")), "id", "left").select(
+        seen = now
+    store.finish()
+    return vertices.join(current.select(F.col("src").alias("id"), F.col("dst").alias("m")), "id", "left").select(
         "id", F.coalesce("m", "id").alias("component")
     )

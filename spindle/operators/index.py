@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from spindle.functions.text import strip_trailing_cr, tokens
 from spindle.operators.text import explode_tokens
 from spindle.operators.similarity import approx_self_join_occurrences, self_join_occurrences
-from spindle.session import ensure_parallelism
 
 _WS = "[ \\t\\n\\r\\f]"
 _NON_WS = "[^ \\t\\n\\r\\f]"
@@ -56,7 +55,7 @@ def parse_documents(doc_lines: DataFrame, key: str = "line_key", raw: str = "raw
 
 def document_terms(docs: DataFrame) -> DataFrame:
     """``doc_id, term``: one row per term occurrence (whitespace tokens, lower-cased)."""
-    docs = ensure_parallelism(docs.select("doc_id", "text"), "doc_id")
+    docs = docs.select("doc_id", "text")
     return explode_tokens(docs.select("doc_id", tokens(F.col("text"), "whitespace").alias("toks")), ["doc_id"], "toks")
 
 
@@ -123,8 +122,10 @@ def search_documents(docs: DataFrame, query: str, k: int = 10) -> DataFrame:
         # Sum each document's few weights in sorted order, so equal weight sets give equal scores.
         .agg(F.aggregate(F.array_sort(F.collect_list("weight")), F.lit(0.0), lambda acc, x: acc + x).alias("score"))
     )
-    top = scores.orderBy(F.desc("score"), F.asc("doc_id")).limit(k)
-    w = Window.orderBy(F.desc("score"), F.asc("doc_id"))
+    # Scores that differ only in their last digits tie.
+    order = [F.desc(F.round("score", 9)), F.asc("doc_id")]
+    top = scores.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "doc_id", "score")
 
 

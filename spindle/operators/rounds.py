@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from spindle.session import list_dirs, path_exists, work_path
 
 
+#: Marks a run whose result was returned.
+FINISHED = "_FINISHED"
+
+
 class RoundLimitExceeded(RuntimeError):
     """Raised when an iterative job has not converged within its round limit."""
 
@@ -44,16 +48,36 @@ class RoundStore:
     """Completed rounds of one run of an iterative job, stored as ``round=NNNNNN`` tables."""
 
     def __init__(self, spark: SparkSession, job: str, run_key: str | None = None):
-        self.spark = spark
-        self.root = work_path(spark, "rounds", job, run_key or uuid.uuid4().hex)
+        self._open(spark, work_path(spark, "rounds", job, run_key or uuid.uuid4().hex))
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> RoundStore:
         """A store in an explicit folder (for jobs that keep their own work folder)."""
         store = cls.__new__(cls)
-        store.spark, store.root = spark, root.rstrip("/")
+        store._open(spark, root.rstrip("/"))
         return store
 
+    def _open(self, spark: SparkSession, folder: str) -> None:
+        """Continue the last attempt in ``folder``, unless it finished: then begin a new one."""
+        attempts = [d for d in list_dirs(spark, folder) if d.startswith("attempt=")]
+        last = int(attempts[-1].split("=")[1]) if attempts else 0
+        if path_exists(spark, f"{folder}/attempt={last:06d}/{FINISHED}"):
+            last += 1
+        self.spark, self.root, self._own = spark, f"{folder}/attempt={last:06d}", []
+
+    def finish(self) -> None:
+        """Mark the run as finished, so that a later run with the same key computes its own answer."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{FINISHED}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+    def _drop_before(self, i: int) -> None:
+        """Delete the rounds written by this run that neither round ``i`` nor the one before it needs."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        for old in [r for r in self._own if r < i - 1]:
+            path = hadoop.Path(f"{self.root}/round={old:06d}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._own.remove(old)
+
     @classmethod
     def for_inputs(cls, spark: SparkSession, job: str, paths: list[str], **params) -> RoundStore:
         """A store keyed by the job's inputs and parameters, so a rerun resumes where it stopped."""
@@ -87,6 +111,8 @@ class RoundStore:
         for n, df in tables.items():
             df.write.mode("overwrite").parquet(self._path(i, n))
             out[n] = self.spark.read.parquet(self._path(i, n))
+        self._own.append(i)
+        self._drop_before(i)
         return out
 
     def save_counting(self, i: int, name: str, df: DataFrame, changed: Column) -> tuple[DataFrame, int]:

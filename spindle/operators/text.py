@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.text import alphabetic_only, first_letter, strip_trailing_cr, tokens
-from spindle.session import ensure_parallelism
 
-# Start positions handled by one generated row when a line is expanded into pairs. A line of m tokens
-# becomes ceil((m - 1) / PAIR_BLOCK) rows, each yielding at most PAIR_BLOCK * m pairs, so very long
-# lines are spread over tasks instead of being expanded by one generator call.
+# Tokens per block when a line is expanded into pairs. A row holds at most two blocks, so one generator
+# call yields at most PAIR_BLOCK squared pairs however long the line is.
 PAIR_BLOCK = 128
 
 
@@ -42,7 +40,6 @@ def load_corpus_lines(corpus: DataFrame) -> DataFrame:
 
 
 def _token_arrays(lines: DataFrame, mode: str, key: str, line: str, alphabetic: bool = False) -> DataFrame:
-    lines = ensure_parallelism(lines.select(key, line), key)
     toks = tokens(strip_trailing_cr(F.col(line)), mode)
     if alphabetic:
         toks = alphabetic_only(toks)
@@ -59,38 +56,38 @@ def alphabetic_terms(lines: DataFrame, key: str = "line_id", line: str = "line")
     return explode_tokens(_token_arrays(lines, "regex", key, line, alphabetic=True), [key], "toks", "term", "pos")
 
 
-def _pair_blocks(arrays: DataFrame, key: str, block: int) -> DataFrame:
-    """Split each token array into rows of up to ``block`` start positions with the tokens after them."""
+def _blocks(arrays: DataFrame, key: str, block: int) -> DataFrame:
+    """``key, blk, part``: each token array in consecutive parts of up to ``block`` tokens."""
     n = F.size("toks")
-    starts = F.when(n >= 2, F.sequence(F.lit(0), F.floor((n - 2) / block).cast("int")))
-    blocks = explode_tokens(arrays.withColumn("starts", starts), [key, "toks"], "starts", "blk")
-    blocks = blocks.select(
-        key,
-        F.col("blk").cast("int").alias("blk"),
-        F.slice("toks", F.col("blk") * block + 1, n - F.col("blk") * block).alias("tail"),
-    )
-    return ensure_parallelism(blocks, key, "blk")
+    numbers = F.when(n > 0, F.sequence(F.lit(0), F.floor((n - 1) / block).cast("int")))
+    parts = F.transform(numbers, lambda b: F.slice("toks", b * block + 1, F.lit(block)))
+    return explode_tokens(arrays.select(key, parts.alias("parts")), [key], "parts", "part", "blk")
 
 
 def _pairs(arrays: DataFrame, key: str, block: int, positions: bool) -> DataFrame:
-    blocks = _pair_blocks(arrays, key, block)
-    firsts = blocks.select(
-        key,
-        "blk",
-        "tail",
-        F.posexplode(F.slice("tail", 1, F.least(F.lit(block), F.size("tail") - 1))).alias("i", "term1"),
+    """All pairs of positions of a line: those within a block, and those between two blocks of a long line.
+
+    Both kinds of rows are always spread by line and block before they are expanded, so a long line
+    occupies many tasks whatever the size of the table.
+    """
+    inside = _blocks(arrays, key, block).repartition(key, "blk")
+    firsts = inside.select(key, F.col("blk").alias("blk1"), F.col("blk").alias("blk2"), "part", F.posexplode("part").alias("i", "term1"))
+    later = F.slice("part", F.col("i") + 2, F.greatest(F.size("part") - F.col("i") - 1, F.lit(0)))
+    within = firsts.select(key, "blk1", "blk2", "i", "term1", (F.col("i") + 1).alias("skipped"), later.alias("others"))
+    long = _blocks(arrays.where(F.size("toks") > block), key, block)
+    after = long.select(F.col(key).alias("key2"), F.col("blk").alias("blk2"), F.col("part").alias("others"))
+    both = long.withColumnRenamed("blk", "blk1").join(after, (F.col(key) == F.col("key2")) & (F.col("blk1") < F.col("blk2")))
+    across = both.repartition(key, "blk1", "blk2").select(
+        key, "blk1", "blk2", F.posexplode("part").alias("i", "term1"), F.lit(0).alias("skipped"), "others"
     )
-    later = F.slice("tail", F.col("i") + 2, F.size("tail") - F.col("i") - 1)
+    pairs = within.unionByName(across)
     if not positions:
-        return firsts.select("term1", F.explode(later).alias("term2"))
-    pos1 = (F.col("blk") * block + F.col("i")).cast("int")
-    return firsts.select(key, pos1.alias("pos1"), "term1", F.posexplode(later).alias("j", "term2")).select(
-        key,
-        "pos1",
-        (F.col("pos1") + 1 + F.col("j")).cast("int").alias("pos2"),
-        "term1",
-        "term2",
-    )
+        return pairs.select("term1", F.explode("others").alias("term2"))
+    pos1 = (F.col("blk1") * block + F.col("i")).cast("int")
+    pos2 = (F.col("blk2") * block + F.col("skipped") + F.col("j")).cast("int")
+    return pairs.select(
+        key, pos1.alias("pos1"), "blk2", "skipped", "term1", F.posexplode("others").alias("j", "term2")
+    ).select(key, "pos1", pos2.alias("pos2"), "term1", "term2")
 
 
 def term_pairs(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,17 +41,21 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Uses the session's ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is
-    set, as in a local test, a fresh private folder is created and registered on the session.
+    This is the folder in the session's ``spark.checkpoint.dir`` itself, the same in every application,
+    so that a restarted job finds its rounds; else the context's checkpoint folder. When neither is
+    set, a local session gets a fresh private folder. On a cluster that is an error, as executors
+    would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return str(current.get()).rstrip("/")
     root = sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="spindle-ckpt-")
-    sc.setCheckpointDir(root)
+    if root or current.isDefined():
+        if not current.isDefined():
+            sc.setCheckpointDir(root)
+        return (root or str(current.get())).rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="spindle-ckpt-"))
     return str(sc._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
@@ -65,20 +69,6 @@ def fresh_work_path(spark: SparkSession, prefix: str) -> str:
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_parallelism(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster when the input arrives in fewer partitions than there are cores.
-
-    A large table read from many files already has plenty of partitions and is returned unchanged;
-    a small one (a single parquet row group, say) is hash-spread on ``keys`` (round-robin without
-    keys) so that a costly per-row stage that follows does not run in one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that Spark uses for it."""
     jvm = spark.sparkContext._jvm

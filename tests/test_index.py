@@ -61,3 +61,8 @@ def test_top_terms_and_search(doc_lines):
     res = [tuple(r) for r in index.search_documents(docs, "INDEX code", 10).collect()]
     assert [r[1] for r in res] == [2, 3, 0]
     assert [r[0] for r in res] == [1, 2, 3]
+
+
+def test_search_scores_that_differ_only_in_the_last_digit_tie(spark):
+    docs = spark.createDataFrame([(1, "x x y y y"), (2, "x y y y y"), (3, "z"), (4, "z")], "doc_id long, text string")
+    assert [r["doc_id"] for r in index.search_documents(docs, "x y").orderBy("rank").collect()] == [1, 2]

@@ -44,7 +44,7 @@ def test_filters_reach_the_scan(spark, small):
 
 def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(text.word_count_query(spark, small))
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
     plan = _plan(votes.top_vote_types_query(spark, small))
     assert "ReadSchema: struct<post_id:bigint,vote_type_id:int>" in plan
     plan = _plan(graph.load_edges_query(spark, small))

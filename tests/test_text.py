@@ -97,3 +97,11 @@ def test_long_lines_give_every_pair(spark):
 def test_top_words_ties_by_term(spark):
     df = spark.createDataFrame([(0, "b a c b a d")], "line_id long, line string")
     assert [tuple(r) for r in text.top_words(df, 3).collect()] == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
+
+
+def test_pairs_of_a_line_longer_than_a_block(spark):
+    words = [f"w{i}" for i in range(23)]
+    lines = spark.createDataFrame([(1, " ".join(words)), (2, "a b"), (3, "a"), (4, "")], "line_id long, line string")
+    found = sorted(tuple(r) for r in text.term_pairs(lines, block=5).collect())
+    expected = [(1, i, j, words[i], words[j]) for i in range(23) for j in range(i + 1, 23)]
+    assert found == [*expected, (2, 0, 1, "a", "b")]
