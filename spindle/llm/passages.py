@@ -51,6 +51,10 @@ def seed_positions(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for j in range(WINDOW):
         np.maximum(most[j : j + n], least, out=most[j : j + n])
     at = np.flatnonzero(most == hashes)
+    # A seed that a text repeats counts where it first occurs, or a text of one word would match everywhere.
+    order = at[np.lexsort((at, hashes[at], row[at]))]
+    new = np.append(True, (row[order[1:]] != row[order[:-1]]) | (hashes[order[1:]] != hashes[order[:-1]]))[: len(order)]
+    at = np.sort(order[new])
     return row[at], at - offsets[row[at]], hashes[at]
 
 
@@ -104,9 +108,26 @@ def best_chains(segments: list[tuple[int, int, int]]) -> list[list[tuple[int, in
     return chains
 
 
+def _uncovered(chains: list[tuple[int, list]], least_words: int) -> Iterator[tuple[int, list]]:
+    """The ``(other, chain)`` of one document without those inside a longer chain that makes a passage by itself.
+
+    In a group of near copies most seeds lead to one document and the rest to many others, which would
+    only repeat the same passage.
+    """
+    margin, kept = SEED + WINDOW - 1, []
+    for other, chain in sorted(chains, key=lambda c: c[1][0][0] - c[1][-1][0] - c[1][-1][2]):
+        start, end = chain[0][0], chain[-1][0] + chain[-1][2]
+        if not any(a - margin <= start and end <= b + margin for a, b in kept):
+            yield other, chain
+            if end - start >= least_words:
+                kept.append((start, end))
+
+
 def _chained(least_words: int):
-    """Chains of each document's sorted matches; a document pair that a batch cuts waits for the next batch."""
-    shortest = max(SEED, least_words - 2 * (SEED + WINDOW - 1))
+    """Chains of each document's sorted matches; a document that a batch cuts waits for the next batch.
+
+    Even a single seed is kept: a third document may have come first for the rest of the passage.
+    """
 
     def chains(m: np.ndarray) -> Iterator[tuple[int, int, list]]:
         new_pair = np.append(True, (m[1:, 0] != m[:-1, 0]) | (m[1:, 1] != m[:-1, 1]))
@@ -115,11 +136,13 @@ def _chained(least_words: int):
         last = np.append(first[1:], len(m)) - 1
         segments = list(zip(m[first, 2].tolist(), m[first, 3].tolist(), (m[last, 2] - m[first, 2] + SEED).tolist()))
         bounds = np.append(np.flatnonzero(new_pair[first]), len(first)).tolist()
+        document, found = None, []
         for low, high in zip(bounds[:-1], bounds[1:]):
-            if segments[high - 1][0] + segments[high - 1][2] - segments[low][0] >= shortest:
-                for chain in best_chains(segments[low:high]):
-                    if chain[-1][0] + chain[-1][2] - chain[0][0] >= shortest:
-                        yield int(m[first[low], 0]), int(m[first[low], 1]), chain
+            if m[first[low], 0] != document:
+                yield from ((document, *c) for c in _uncovered(found, least_words))
+                document, found = int(m[first[low], 0]), []
+            found += [(int(m[first[low], 1]), chain) for chain in best_chains(segments[low:high])]
+        yield from ((document, *c) for c in _uncovered(found, least_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.list_(pa.int32()))
@@ -128,7 +151,7 @@ def _chained(least_words: int):
             rows = np.concatenate([rest, np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(np.int64)])
             if not len(rows):
                 continue
-            cut = int(np.flatnonzero((rows[:, :2] == rows[-1, :2]).all(1))[0])
+            cut = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
             rows, rest = rows[:cut], rows[cut:]
             if len(rows):
                 yield batch_of(list(chains(rows)), kind)

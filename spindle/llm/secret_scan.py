@@ -76,8 +76,10 @@ def learnt_formats(found: DataFrame) -> tuple[list[Automaton], Automaton]:
     examples: dict[int, list[str]] = {}
     for row in least.orderBy("kind", "share").collect():
         examples.setdefault(row["kind"], []).append(row["value"])
-    ordinary = Automaton(examples.pop(3, []))
-    return [Automaton(examples[k]) for k in sorted(examples)], ordinary
+    runs = examples.pop(3, [])
+    formats, ordinary = [Automaton(examples[k]) for k in sorted(examples)], Automaton(runs)
+    # Some of these runs are credentials themselves and must not count as ordinary.
+    return formats, Automaton(r for r in runs if format_evidence(r, formats, ordinary) <= 0)
 
 
 def format_evidence(value: str, formats: list[Automaton], ordinary: Automaton) -> float:

@@ -30,6 +30,8 @@ GRAM, PIECE = 5, 32
 TRAIN_TEXTS, TRAIN_CHARS = 1500, 20_000
 #: Passes over the training windows; in the first ones they are drawn at random.
 PASSES, RANDOM_PASSES, PER_TEXT, BATCH, RATE = 16, 4, 4, 256, 0.02
+#: Few texts make smaller batches, down to this size, for about so many updates a pass.
+LEAST_BATCH, UPDATES = 32, 24
 #: Share of each parameter that a step takes back, relative to the rate.
 DECAY = np.float32(0.02)
 #: Windows scored at once.
@@ -223,8 +225,9 @@ def train(texts: list[str], labels: np.ndarray, passes: int = PASSES) -> WindowN
             order = np.lexsort((rank, v.text))
             place = np.arange(len(order)) - np.searchsorted(v.text, v.text[order])
             chosen = draw.permutation(order[place < PER_TEXT])
-            for low in range(0, len(chosen), BATCH):
-                batch = chosen[low : low + BATCH]
+            size = min(BATCH, max(LEAST_BATCH, len(chosen) // UPDATES))
+            for low in range(0, len(chosen), size):
+                batch = chosen[low : low + size]
                 label = y[v.text[batch]]
                 network.train_on(v, v.windows[:, batch], label, np.where(label > 0, balance if step < RANDOM_PASSES else np.float32(1), np.float32(1)))
     return network
