@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.tables import read, stored
@@ -63,14 +63,19 @@ def _signatures(words: int, bands: int, rows: int):
                 sizes[full + 1] = bands
                 values = pa.array(found.T.reshape(-1).view(np.int64))
                 keys = part.sequence_keys().view(np.int64)
+                # Different n-grams of each text: rows in the high bits, so one sort serves them all.
+                sorted_runs = np.sort(np.repeat(np.arange(part.rows, dtype=np.uint64), np.diff(offsets)) << np.uint64(40) | shingles >> np.uint64(24))
+                different = sorted_runs[np.append(True, sorted_runs[1:] != sorted_runs[:-1])[: len(sorted_runs)]]
+                distinct = np.bincount((different >> np.uint64(40)).astype(np.int64), minlength=part.rows)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(part.first, part.rows),
                         pa.array(keys[0]),
                         pa.array(keys[1]),
                         pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)), values),
+                        pa.array(distinct),
                     ],
-                    ["id", "k1", "k2", "bands"],
+                    ["id", "k1", "k2", "bands", "grams"],
                 )
 
     return run
@@ -103,17 +108,24 @@ def _similar(pairs: DataFrame, texts: DataFrame, words: int, threshold: float) -
     return stored(kept.select("a", "b").distinct(), "similar-pairs")
 
 
-def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+def _may_reach(x: Column, y: Column, threshold: float) -> Column:
+    """Whether two texts have numbers of n-grams close enough for the threshold."""
+    few, many = F.least(x["grams"], y["grams"]), F.greatest(x["grams"], y["grams"])
+    return few + 1 >= threshold * many
+
+
+def _apart(members: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
     """Pairs still to compare: texts outside the main class of their band value, against the others there."""
     labels = star_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    own = members.join(labels, "id", "left").select("band", "value", "id", F.coalesce("component", "id").alias("label"))
+    own = members.join(labels, F.col("t.id") == F.col("id"), "left").select("band", "value", "t", F.coalesce("component", "t.id").alias("label"))
     own = stored(own, "band-classes")
     classes = own.groupBy("band", "value", "label").count().groupBy("band", "value")
     main = classes.agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
     outside = own.join(main.drop("n"), ["band", "value"]).where("label != main")
-    other = own.select("band", "value", F.col("id").alias("other"), F.col("label").alias("other_label"))
-    pairs = outside.join(other, ["band", "value"]).where("label != other_label and (other_label = main or id < other)")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    other = own.select(F.col("band").alias("band2"), F.col("value").alias("value2"), F.col("t").alias("u"), F.col("label").alias("other_label"))
+    met = (F.col("band") == F.col("band2")) & (F.col("value") == F.col("value2")) & _may_reach(F.col("t"), F.col("u"), threshold)
+    pairs = outside.join(other, met & F.expr("label != other_label and (other_label = main or t.id < u.id)"))
+    return pairs.select(F.least("t.id", "u.id").alias("a"), F.greatest("t.id", "u.id").alias("b")).distinct()
 
 
 def near_duplicates(
@@ -134,23 +146,24 @@ def near_duplicates(
     """
     bands, rows = band_shape(threshold, recall)
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"))
-    found = stored(texts.mapInArrow(_signatures(words, bands, rows), "id long, k1 long, k2 long, bands array<long>"), "signatures")
+    found = stored(texts.mapInArrow(_signatures(words, bands, rows), "id long, k1 long, k2 long, bands array<long>, grams long"), "signatures")
     usable = found.where("id is not null and size(bands) > 0")
     groups = stored(
-        usable.groupBy("k1", "k2").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")),
+        usable.groupBy("k1", "k2").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"), F.first("grams").alias("grams")),
         "distinct-texts",
     )
-    spread = groups.select(F.col("rep").alias("id"), F.posexplode("bands").alias("band", "value"))
-    shared = spread.groupBy("band", "value").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    spread = groups.select(F.struct(F.col("rep").alias("id"), "grams").alias("t"), F.posexplode("bands").alias("band", "value"))
+    shared = spread.groupBy("band", "value").agg(F.min("t").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(spread.join(shared, ["band", "value"]), "band-members")
-    small = members.where(F.col("n") <= ALL_PAIRS).groupBy("band", "value").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-    pairs = small.select("ids", F.posexplode("ids").alias("i", "a")).select("a", F.explode(F.expr("slice(ids, i + 2, size(ids))")).alias("b"))
+    small = members.where(F.col("n") <= ALL_PAIRS).groupBy("band", "value").agg(F.array_sort(F.collect_set("t")).alias("ts"))
+    pairs = small.select("ts", F.posexplode("ts").alias("i", "x")).select("x", F.explode(F.expr("slice(ts, i + 2, size(ts))")).alias("y"))
     large = members.where(F.col("n") > ALL_PAIRS)
-    stars = large.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b"))
-    pairs = stored(pairs.unionByName(stars).distinct(), "candidate-pairs")
+    stars = large.where("t.id != least.id").select(F.col("least").alias("x"), F.col("t").alias("y"))
+    near = pairs.unionByName(stars).where(_may_reach(F.col("x"), F.col("y"), threshold))
+    pairs = stored(near.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "candidate-pairs")
     links = _similar(pairs, texts, words, threshold)
     if not large.isEmpty():
-        rest = stored(_apart(large.select("band", "value", "id"), links).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+        rest = stored(_apart(large.select("band", "value", "t"), links, threshold).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
         if not rest.isEmpty():
             links = links.unionByName(_similar(rest, texts, words, threshold))
     classes = star_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("id", "rep")
