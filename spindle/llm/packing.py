@@ -30,7 +30,7 @@ SEQUENCE, END_ID = 2048, 1
 #: Pieces packed together, on average, and bytes of text tokenised at once.
 GROUP_PIECES, CHUNK_BYTES = 16_384, 1 << 22
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 #: Combining marks, which may compose differently with small letters, and the start of special tokens.
