@@ -6,9 +6,11 @@ numbers of bands and rows follow from the threshold and the recall asked for. Te
 words count once until the end; copies are never paired with each other.
 
 A band value shared by a few texts gives all their pairs. One shared by very many gives a star: each
-text against the one with the least id. Texts that the stars leave apart from the rest of their band
-value are then compared with it, so a large group costs about as many comparisons as it has texts,
-yet no two similar texts that share a band end up in different classes.
+text against the most typical one, which meets the most others over all its bands, as copies edited each
+in their own way resemble their original more than each other. Texts that the stars leave apart from the
+rest of their band value are banded again by a longer signature and compared where they meet, so a large
+group costs about as many comparisons as it has texts, yet similar texts do not end up in different
+classes.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ from spindle.operators.components import star_labels
 WORDS, THRESHOLD = 5, 0.8
 #: Wanted probability that a pair at the threshold shares a band, and the longest signature allowed.
 RECALL, SIGNATURE = 0.9999, 128
+#: The longest signature allowed for the texts of large band values that stay in different classes.
+LONG_SIGNATURE = 1024
+SIGNATURE_ROW = "id long, k1 long, k2 long, bands array<long>, grams long"
 #: Texts that share a band value are all paired up to this many; beyond it they form a star.
 ALL_PAIRS = 24
 
@@ -38,8 +43,9 @@ def band_shape(threshold: float, recall: float = RECALL, signature: int = SIGNAT
     for rows in range(1, signature + 1):
         miss = 1 - threshold**rows
         bands = 1 if miss <= 0 else math.ceil(math.log(1 - recall) / math.log(miss))
-        if bands * rows <= signature:
-            best = (bands, rows)
+        if bands * rows > signature:
+            break
+        best = (bands, rows)
     if best is None:
         raise ValueError("no signature of this length reaches the recall")
     return best
@@ -114,17 +120,46 @@ def _may_reach(x: Column, y: Column, threshold: float) -> Column:
     return few + 1 >= threshold * many
 
 
-def _apart(members: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """Pairs still to compare: texts outside the main class of their band value, against the others there."""
+def _with_common(found: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``found`` with ``common``: how many of a text's n-grams any other text of ``found`` has too."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in hashed_words(batch.column(1)):
+                values, offsets = part.shingles(words)
+                ids = np.repeat(batch.column(0).slice(part.first, part.rows).to_numpy(), np.diff(offsets))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64))], ["id", "gram"])
+
+    held = found.select("id").join(texts, "id").select("id", "text").mapInArrow(grams, "id long, gram long")
+    lone = held.groupBy("gram").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
+    return found.join(lone, "id", "left").withColumn("common", F.col("grams") - F.coalesce("lone", F.lit(0))).drop("lone")
+
+
+def _apart(members: DataFrame, texts: DataFrame, links: DataFrame, words: int, threshold: float, recall: float) -> DataFrame:
+    """Pairs still to compare: texts of large band values that the stars left in different classes.
+
+    N-grams that no other of these texts has bound the similarity that a text can reach. That rules out
+    most texts that share only a passage, or that were edited too much. A longer signature with more rows
+    per band, taken of the others alone, finds the similar ones with the same recall. Where they meet,
+    texts outside the largest class are paired with the texts of other classes.
+    """
     labels = star_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    own = members.join(labels, F.col("t.id") == F.col("id"), "left").select("band", "value", "t", F.coalesce("component", "t.id").alias("label"))
+    own = members.join(labels, F.col("t.id") == F.col("id"), "left").select("band", "value", "t.*", F.coalesce("component", "t.id").alias("label"))
     own = stored(own, "band-classes")
-    classes = own.groupBy("band", "value", "label").count().groupBy("band", "value")
+    mixed = own.groupBy("band", "value").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    left = stored(own.join(mixed, ["band", "value"]).groupBy("id").agg(F.first("label").alias("label"), F.first("grams").alias("grams")), "open-texts")
+    able = stored(_with_common(left, texts, words).where(F.col("common") + 1 >= threshold * F.col("grams")), "able-texts")
+    bands, rows = band_shape(threshold, recall, LONG_SIGNATURE)
+    signed = able.select("id").join(texts, "id").select("id", "text").mapInArrow(_signatures(words, bands, rows), SIGNATURE_ROW)
+    signed = signed.select("id", "bands").join(able, "id").select(F.struct("id", "grams", "common").alias("t"), "label", F.posexplode("bands").alias("band", "value"))
+    met = stored(signed, "long-bands")
+    classes = met.groupBy("band", "value", "label").count().groupBy("band", "value")
     main = classes.agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    outside = own.join(main.drop("n"), ["band", "value"]).where("label != main")
-    other = own.select(F.col("band").alias("band2"), F.col("value").alias("value2"), F.col("t").alias("u"), F.col("label").alias("other_label"))
-    met = (F.col("band") == F.col("band2")) & (F.col("value") == F.col("value2")) & _may_reach(F.col("t"), F.col("u"), threshold)
-    pairs = outside.join(other, met & F.expr("label != other_label and (other_label = main or t.id < u.id)"))
+    outside = met.join(main.drop("n"), ["band", "value"]).where("label != main")
+    other = met.select(F.col("band").alias("band2"), F.col("value").alias("value2"), F.col("t").alias("u"), F.col("label").alias("other_label"))
+    same = (F.col("band") == F.col("band2")) & (F.col("value") == F.col("value2"))
+    enough = (F.least("t.common", "u.common") + 1) * (1 + threshold) >= threshold * (F.col("t.grams") + F.col("u.grams"))
+    pairs = outside.join(other, same & enough & F.expr("label != other_label and (other_label = main or t.id < u.id)"))
     return pairs.select(F.least("t.id", "u.id").alias("a"), F.greatest("t.id", "u.id").alias("b")).distinct()
 
 
@@ -146,24 +181,26 @@ def near_duplicates(
     """
     bands, rows = band_shape(threshold, recall)
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"))
-    found = stored(texts.mapInArrow(_signatures(words, bands, rows), "id long, k1 long, k2 long, bands array<long>, grams long"), "signatures")
+    found = stored(texts.mapInArrow(_signatures(words, bands, rows), SIGNATURE_ROW), "signatures")
     usable = found.where("id is not null and size(bands) > 0")
     groups = stored(
         usable.groupBy("k1", "k2").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"), F.first("grams").alias("grams")),
         "distinct-texts",
     )
     spread = groups.select(F.struct(F.col("rep").alias("id"), "grams").alias("t"), F.posexplode("bands").alias("band", "value"))
-    shared = spread.groupBy("band", "value").agg(F.min("t").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = spread.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(spread.join(shared, ["band", "value"]), "band-members")
     small = members.where(F.col("n") <= ALL_PAIRS).groupBy("band", "value").agg(F.array_sort(F.collect_set("t")).alias("ts"))
     pairs = small.select("ts", F.posexplode("ts").alias("i", "x")).select("x", F.explode(F.expr("slice(ts, i + 2, size(ts))")).alias("y"))
     large = members.where(F.col("n") > ALL_PAIRS)
-    stars = large.where("t.id != least.id").select(F.col("least").alias("x"), F.col("t").alias("y"))
+    typical = large.groupBy("t").agg(F.sum("n").alias("met"))
+    centres = large.join(typical, "t").groupBy("band", "value").agg(F.max_by("t", F.struct("met", -F.col("t.id"))).alias("centre"))
+    stars = large.join(centres, ["band", "value"]).where("t.id != centre.id").select(F.col("centre").alias("x"), F.col("t").alias("y"))
     near = pairs.unionByName(stars).where(_may_reach(F.col("x"), F.col("y"), threshold))
-    pairs = stored(near.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "candidate-pairs")
+    pairs = stored(near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), "candidate-pairs")
     links = _similar(pairs, texts, words, threshold)
     if not large.isEmpty():
-        rest = stored(_apart(large.select("band", "value", "t"), links, threshold).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
+        rest = stored(_apart(large, texts, links, words, threshold, recall).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
         if not rest.isEmpty():
             links = links.unionByName(_similar(rest, texts, words, threshold))
     classes = star_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("id", "rep")
