@@ -32,6 +32,8 @@ WORDS, THRESHOLD = 5, 0.8
 RECALL, SIGNATURE = 0.9999, 128
 #: The longest signature allowed for the texts of large band values that stay in different classes.
 LONG_SIGNATURE = 1024
+#: An n-gram that so many of these texts have, or fewer, is rare: all texts that share it are paired.
+FEW = 8
 SIGNATURE_ROW = "id long, k1 long, k2 long, bands array<long>, grams long"
 #: Texts that share a band value are all paired up to this many; beyond it they form a star.
 ALL_PAIRS = 24
@@ -120,47 +122,65 @@ def _may_reach(x: Column, y: Column, threshold: float) -> Column:
     return few + 1 >= threshold * many
 
 
-def _with_common(found: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """``found`` with ``common``: how many of a text's n-grams any other text of ``found`` has too."""
+def _grams(words: int):
+    """Every different n-gram of each text, as ``id, gram``."""
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in hashed_words(batch.column(1)):
-                values, offsets = part.shingles(words)
-                ids = np.repeat(batch.column(0).slice(part.first, part.rows).to_numpy(), np.diff(offsets))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.view(np.int64))], ["id", "gram"])
+                grams, offsets = part.shingles(words)
+                rows = np.repeat(np.arange(part.rows), np.diff(offsets))
+                order = np.lexsort((grams, rows))
+                grams, rows = grams[order], rows[order]
+                first = np.append(True, (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1]))[: len(grams)]
+                ids = batch.column(0).slice(part.first, part.rows).to_numpy()[rows[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(grams[first].view(np.int64))], ["id", "gram"])
+
+    return run
 
-    held = found.select("id").join(texts, "id").select("id", "text").mapInArrow(grams, "id long, gram long")
-    lone = held.groupBy("gram").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last").groupBy("id").agg(F.count(F.lit(1)).alias("lone"))
-    return found.join(lone, "id", "left").withColumn("common", F.col("grams") - F.coalesce("lone", F.lit(0))).drop("lone")
+
+def _enough(x: str, y: str, count: str, threshold: float) -> Column:
+    """Whether two texts that share at most ``count`` n-grams each may reach the threshold."""
+    most = F.least(f"{x}.{count}", f"{y}.{count}") + 1
+    return most * (1 + threshold) >= threshold * (F.col(f"{x}.grams") + F.col(f"{y}.grams"))
 
 
 def _apart(members: DataFrame, texts: DataFrame, links: DataFrame, words: int, threshold: float, recall: float) -> DataFrame:
     """Pairs still to compare: texts of large band values that the stars left in different classes.
 
-    N-grams that no other of these texts has bound the similarity that a text can reach. That rules out
-    most texts that share only a passage, or that were edited too much. A longer signature with more rows
-    per band, taken of the others alone, finds the similar ones with the same recall. Where they meet,
-    texts outside the largest class are paired with the texts of other classes.
+    Two such texts either share an n-gram that at most ``FEW`` of them have, which gives few pairs, or
+    all that they share is frequent. The number of a text's frequent n-grams bounds the similarity in
+    the second case and rules out most texts that share only a passage or were edited too much. A longer
+    signature with more rows per band finds the similar ones of the rest with the same recall.
     """
     labels = star_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     own = members.join(labels, F.col("t.id") == F.col("id"), "left").select("band", "value", "t.*", F.coalesce("component", "t.id").alias("label"))
     own = stored(own, "band-classes")
     mixed = own.groupBy("band", "value").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    left = stored(own.join(mixed, ["band", "value"]).groupBy("id").agg(F.first("label").alias("label"), F.first("grams").alias("grams")), "open-texts")
-    able = stored(_with_common(left, texts, words).where(F.col("common") + 1 >= threshold * F.col("grams")), "able-texts")
+    left = stored(own.join(mixed, ["band", "value"]).groupBy("id").agg(F.first("label").alias("label")), "open-texts")
+    held = stored(left.select("id").join(texts, "id").select("id", "text").mapInArrow(_grams(words), "id long, gram long"), "open-grams")
+    rare = stored(held.join(held.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= FEW), "gram"), "rare-grams")
+    counts = rare.groupBy("id").agg(F.count(F.lit(1)).alias("rare"), F.count_if(F.col("n") == 1).alias("lone"))
+    sized = left.join(held.groupBy("id").agg(F.count(F.lit(1)).alias("grams")), "id").join(counts, "id", "left")
+    common, frequent = F.col("grams") - F.coalesce("lone", F.lit(0)), F.col("grams") - F.coalesce("rare", F.lit(0))
+    able = sized.select("id", F.struct("id", "label", "grams", common.alias("common"), frequent.alias("frequent")).alias("t"))
+    able = stored(able.where(F.col("t.common") + 1 >= threshold * F.col("t.grams")), "able-texts")
+
+    few = rare.where("n > 1").join(able, "id").groupBy("gram").agg(F.array_sort(F.collect_list("t")).alias("ts"))
+    few = few.select("ts", F.posexplode("ts").alias("i", "t")).select("t", F.explode(F.expr("slice(ts, i + 2, size(ts))")).alias("u"))
+    few = few.where(F.expr("t.label != u.label") & _enough("t", "u", "common", threshold))
+
     bands, rows = band_shape(threshold, recall, LONG_SIGNATURE)
-    signed = able.select("id").join(texts, "id").select("id", "text").mapInArrow(_signatures(words, bands, rows), SIGNATURE_ROW)
-    signed = signed.select("id", "bands").join(able, "id").select(F.struct("id", "grams", "common").alias("t"), "label", F.posexplode("bands").alias("band", "value"))
-    met = stored(signed, "long-bands")
-    classes = met.groupBy("band", "value", "label").count().groupBy("band", "value")
+    likely = able.where(F.col("t.frequent") + 1 >= threshold * F.col("t.grams"))
+    signed = likely.select("id").join(texts, "id").select("id", "text").mapInArrow(_signatures(words, bands, rows), SIGNATURE_ROW)
+    met = stored(signed.select("id", "bands").join(likely, "id").select("t", F.posexplode("bands").alias("band", "value")), "long-bands")
+    classes = met.groupBy("band", "value", "t.label").count().groupBy("band", "value")
     main = classes.agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    outside = met.join(main.drop("n"), ["band", "value"]).where("label != main")
-    other = met.select(F.col("band").alias("band2"), F.col("value").alias("value2"), F.col("t").alias("u"), F.col("label").alias("other_label"))
-    same = (F.col("band") == F.col("band2")) & (F.col("value") == F.col("value2"))
-    enough = (F.least("t.common", "u.common") + 1) * (1 + threshold) >= threshold * (F.col("t.grams") + F.col("u.grams"))
-    pairs = outside.join(other, same & enough & F.expr("label != other_label and (other_label = main or t.id < u.id)"))
-    return pairs.select(F.least("t.id", "u.id").alias("a"), F.greatest("t.id", "u.id").alias("b")).distinct()
+    outside = met.join(main.drop("n"), ["band", "value"]).where("t.label != main")
+    other = met.select(F.col("band").alias("band2"), F.col("value").alias("value2"), F.col("t").alias("u"))
+    same = (F.col("band") == F.col("band2")) & (F.col("value") == F.col("value2")) & _enough("t", "u", "frequent", threshold)
+    long = outside.join(other, same & F.expr("t.label != u.label and (u.label = main or t.id < u.id)")).select("t", "u")
+    return few.unionByName(long).select(F.least("t.id", "u.id").alias("a"), F.greatest("t.id", "u.id").alias("b")).distinct()
 
 
 def near_duplicates(
