@@ -46,6 +46,19 @@ def vote_type_post_counts(votes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_votes(votes: DataFrame) -> DataFrame:
+    """``month, vote_type_id, n_votes, n_posts``: votes and distinct posts by the month a vote was cast in.
+
+    The month is the first day of the month in ``creation_time`` as written, without a time-zone shift;
+    a time that does not begin with a calendar date has a null month.
+    """
+    day = F.regexp_extract(F.col("creation_time").cast("string"), "^[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    cast = load_votes(votes).select(F.trunc(day, "month").alias("month"), "vote_type_id", "post_id")
+    return cast.groupBy("month", "vote_type_id").agg(
+        F.count(F.lit(1)).alias("n_votes"), F.count_distinct("post_id").alias("n_posts")
+    )
+
+
 def top_counts(counts: DataFrame, key: str, value: str, k: int) -> DataFrame:
     """The k rows with the greatest ``value``, ties by ascending ``key``, in that order."""
     top = counts.orderBy(F.desc(value), F.asc(key)).limit(k)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spindle.operators import index
 from spindle.plans.text import _lower
+from spindle.session import fresh_work_path
 from spindle.sources.sinks import write_quarantine, write_sharded
-from spindle.sources.tables import read_table
+from spindle.sources.tables import read_table, table_path
 
 # Keyword query of the standard search run: one rare, one uncommon and one common term.
 STANDARD_QUERY = "mimabnopa velka lir"
@@ -57,6 +58,13 @@ def run_parse_documents(spark: SparkSession, input_path: str, output: str, quara
     write_quarantine(bad, quarantine)
 
 
+def quarantined_document_lines_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines that the parsing job sets aside, each with the reason."""
+    out = fresh_work_path(spark, "parse-documents")
+    run_parse_documents(spark, table_path(folder, "doc_lines"), f"{out}/documents", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("line_key", "raw", "reason")
+
+
 def run_tfidf_index(spark: SparkSession, input_path: str, output: str, n_files: int, quarantine: str) -> None:
     """Write ``term<TAB>doc_id,weight`` lines into at most ``n_files`` files.
 

@@ -26,6 +26,10 @@ def top_vote_types_query(spark: SparkSession, folder: str) -> DataFrame:
     return votes.top_vote_types(_votes(spark, folder, ["post_id", "vote_type_id"]))
 
 
+def monthly_votes_query(spark: SparkSession, folder: str) -> DataFrame:
+    return votes.monthly_votes(_votes(spark, folder, votes.VOTE_COLUMNS))
+
+
 def similar_posts_by_voters_query(spark: SparkSession, folder: str) -> DataFrame:
     return votes.similar_posts_by_voters(_votes(spark, folder, ["post_id", "vote_type_id", "user_id"]))
 
@@ -61,6 +65,12 @@ def run_top_vote_types(spark: SparkSession, input_path: str, output: str, k: int
 LOAD_VOTES_SQL = (
     "SELECT DISTINCT id, post_id, vote_type_id, user_id, creation_time FROM post_votes"
 )
+MONTHLY_VOTES_SQL = (
+    "WITH v AS (SELECT DISTINCT id, post_id, vote_type_id, "
+    "try_cast(regexp_extract(creation_time::VARCHAR, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS day FROM post_votes) "
+    "SELECT date_trunc('month', day)::DATE AS month, vote_type_id, count(*)::BIGINT AS n_votes, "
+    "count(DISTINCT post_id)::BIGINT AS n_posts FROM v GROUP BY 1, 2"
+)
 UPSERT_VOTES_SQL = (
     "SELECT DISTINCT id, post_id, vote_type_id, user_id, creation_time, loaded_at FROM post_votes"
 )
