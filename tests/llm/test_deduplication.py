@@ -81,6 +81,19 @@ def test_large_groups_of_near_copies_stay_together(spark):
     assert min(found[i]["links"] for i in range(1, 61)) >= 1 and found[500]["links"] == 0 and found[None]["class_id"] is None
 
 
+def test_large_group_near_the_threshold_equals_brute_force(spark):
+    draw, base = random.Random(5), prose(77, 150)
+    texts = {}
+    for copy in range(70):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randint(2, 6)):
+            words[at] = draw.choice(["the", "of", f"new{copy}"])
+        texts[copy] = " ".join(words)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(table(spark, texts.items())).collect()}
+    assert found == {i: label for i, (label, _) in brute_classes(texts).items()}
+    assert len(set(found.values())) > 1
+
+
 def test_bands_reach_the_recall():
     bands, size = band_shape(0.8, 0.999)
     assert 1 - (1 - 0.8**size) ** bands >= 0.999
