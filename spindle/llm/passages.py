@@ -8,7 +8,8 @@
    Fenwick tree finds the best chain of segments in the same order in both texts, less a cost for the
    gaps between them. A chain bridges words that were changed, added or left out.
 4. Alignment: chains are extended into both texts, gaps are aligned word by word, and what is long and
-   similar enough is a repeated passage.
+   similar enough is a repeated passage. A chain inside a longer one waits until that one is aligned,
+   and follows unless a passage was found there.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from spindle.llm.words import Words, hashed_words
 SEED, WINDOW = 6, 12
 #: Least words of a passage, and least share of them that both texts have in common.
 LEAST_WORDS, SIMILARITY = 50, 0.8
+#: Words by which a chain may stand out from a passage that it only repeats.
+MARGIN = SEED + WINDOW - 1
 #: Cost of each word between two segments of a chain, in matched words.
 GAP_COST = 0.25
 #: Longest gap that is aligned word by word; a longer one counts as different.
@@ -108,13 +111,14 @@ def best_chains(segments: list[tuple[int, int, int]]) -> list[list[tuple[int, in
     return chains
 
 
-def _uncovered(chains: list[tuple[int, list]], least_words: int) -> Iterator[tuple[int, list]]:
-    """The ``(other, chain)`` of one document in stretches long enough for a passage, without those inside a longer chain that makes a passage by itself.
+def _by_turn(chains: list[tuple[int, list]], least_words: int) -> Iterator[tuple[int, list, bool]]:
+    """The ``(other, chain, waits)`` of one document in stretches long enough for a passage.
 
-    In a group of near copies most seeds lead to one document and the rest to many others, which would
-    only repeat the same passage.
+    A chain waits if it lies inside a longer one that may make a passage by itself. In a group of near
+    copies most seeds lead to one document and the rest to many others, which would only repeat the same
+    passage.
     """
-    margin, kept = SEED + WINDOW - 1, []
+    kept: list[tuple[int, int]] = []
     # A passage shows in seeds at short distances, whichever documents they lead to.
     spans = sorted((c[0][0], c[-1][0] + c[-1][2]) for _, c in chains)
     regions: list[list[int]] = []
@@ -127,10 +131,10 @@ def _uncovered(chains: list[tuple[int, list]], least_words: int) -> Iterator[tup
     chains = [c for c in chains if any(a <= c[1][0][0] < b for a, b in regions)]
     for other, chain in sorted(chains, key=lambda c: c[1][0][0] - c[1][-1][0] - c[1][-1][2]):
         start, end = chain[0][0], chain[-1][0] + chain[-1][2]
-        if not any(a - margin <= start and end <= b + margin for a, b in kept):
-            yield other, chain
-            if end - start >= least_words:
-                kept.append((start, end))
+        waits = any(a - MARGIN <= start and end <= b + MARGIN for a, b in kept)
+        yield other, chain, waits
+        if not waits and end - start >= least_words:
+            kept.append((start, end))
 
 
 def _chained(least_words: int):
@@ -139,7 +143,7 @@ def _chained(least_words: int):
     Even a single seed is kept: a third document may have come first for the rest of the passage.
     """
 
-    def chains(m: np.ndarray) -> Iterator[tuple[int, int, list]]:
+    def chains(m: np.ndarray) -> Iterator[tuple[int, int, list, bool]]:
         new_pair = np.append(True, (m[1:, 0] != m[:-1, 0]) | (m[1:, 1] != m[:-1, 1]))
         apart = np.append(True, (np.diff(m[:, 2]) != np.diff(m[:, 3])) | (np.diff(m[:, 2]) > SEED + WINDOW))
         first = np.flatnonzero(new_pair | apart)
@@ -149,10 +153,10 @@ def _chained(least_words: int):
         document, found = None, []
         for low, high in zip(bounds[:-1], bounds[1:]):
             if m[first[low], 0] != document:
-                yield from ((document, *c) for c in _uncovered(found, least_words))
+                yield from ((document, *c) for c in _by_turn(found, least_words))
                 document, found = int(m[first[low], 0]), []
             found += [(int(m[first[low], 1]), chain) for chain in best_chains(segments[low:high])]
-        yield from ((document, *c) for c in _uncovered(found, least_words))
+        yield from ((document, *c) for c in _by_turn(found, least_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.list_(pa.int32()))
@@ -169,8 +173,9 @@ def _chained(least_words: int):
             yield batch_of(list(chains(rest)), kind)
 
     def batch_of(found: list, kind: pa.DataType) -> pa.RecordBatch:
-        ids, others, chain = zip(*found) if found else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(others, pa.int64()), pa.array(chain, kind)], ["id", "other", "chain"])
+        ids, others, chain, waits = zip(*found) if found else ((), (), (), ())
+        columns = [pa.array(ids, pa.int64()), pa.array(others, pa.int64()), pa.array(chain, kind), pa.array(waits, pa.bool_())]
+        return pa.RecordBatch.from_arrays(columns, ["id", "other", "chain", "waits"])
 
     return run
 
@@ -254,6 +259,20 @@ def _aligned(least_words: int, similarity: float):
     return run
 
 
+def _passages(chains: DataFrame, texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """The passages around some chains."""
+    own = chains.join(texts.select("id", "text"), "id")
+    both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select("id", "other", "chain", "text", "other_text")
+    return stored(both.mapInArrow(_aligned(least_words, similarity), _PASSAGE), "passages")
+
+
+def _still_open(chains: DataFrame, found: DataFrame) -> DataFrame:
+    """The chains that do not lie inside a passage found in their document."""
+    spans = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
+    inside = f"exists(spans, s -> s.start_word - {MARGIN} <= chain[0][0] and element_at(chain, -1)[0] + element_at(chain, -1)[2] <= s.end_word + {MARGIN})"
+    return chains.join(spans, "id", "left").where(f"spans is null or not {inside}").select("id", "other", "chain")
+
+
 def repeated_passages(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS, similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -271,10 +290,11 @@ def repeated_passages(
     first = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     matches = seeds.join(first.select("seed", "first"), "seed").where("id != first.id").select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"))
     ordered = matches.repartition("id").sortWithinPartitions("id", "other", "at", "there")
-    chains = stored(ordered.mapInArrow(_chained(least_words), "id long, other long, chain array<array<int>>"), "chains")
-    own = chains.join(texts.select("id", "text"), "id")
-    both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select("id", "other", "chain", "text", "other_text")
-    found = both.mapInArrow(_aligned(least_words, similarity), _PASSAGE)
+    chains = stored(ordered.mapInArrow(_chained(least_words), "id long, other long, chain array<array<int>>, waits boolean"), "chains")
+    found = _passages(chains.where("not waits"), texts, least_words, similarity)
+    late = stored(_still_open(chains.where("waits"), found), "open-chains")
+    if not late.isEmpty():
+        found = found.unionByName(_passages(late, texts, least_words, similarity))
     return found.withColumnRenamed("other", "other_id").withColumnRenamed("id", doc_id)
 
 

@@ -117,6 +117,15 @@ def test_repeated_passages(spark):
     assert texts[1][1][r["start_char"] : r["end_char"]] == " ".join(fuzzy)
 
 
+def test_a_passage_inside_a_longer_unlike_one_is_found(spark):
+    for seed in range(3):
+        whole = prose(50 + seed, 100)
+        edited = whole[:35] + prose(60 + seed, 30) + whole[65:]
+        texts = [(i, " ".join(prose(70 + 10 * seed + i, 40) + words + prose(80 + 10 * seed + i, 40))) for i, words in ((1, edited), (2, whole), (3, whole))]
+        found = [r for r in repeated_passages(table(spark, texts)).collect() if r["doc_id"] == 3]
+        assert [(r["other_id"], r["start_word"], r["end_word"]) for r in found] == [(2, 40, 140)]
+
+
 def test_chains_keep_the_order_in_both_texts():
     segments = [(0, 100, 20), (30, 130, 20), (60, 10, 25), (90, 160, 20)]
     assert best_chains(segments) == [[segments[0], segments[1], segments[3]], [segments[2]]]
