@@ -11,6 +11,9 @@ in their own way resemble their original more than each other. Texts that the st
 rest of their band value are banded again by a longer signature and compared where they meet, so a large
 group costs about as many comparisons as it has texts, yet similar texts do not end up in different
 classes.
+
+The links inside such classes are counted afterwards. Their texts are dealt into blocks, every two blocks
+meet once, and only each text's number of similar texts leaves them, never the pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.tables import read, stored
-from spindle.llm.words import hashed_words, mix
+from spindle.llm.words import Words, hashed_words, mix
 from spindle.operators.components import star_labels
 
 WORDS, THRESHOLD = 5, 0.8
@@ -37,6 +40,10 @@ FEW = 8
 SIGNATURE_ROW = "id long, k1 long, k2 long, bands array<long>, grams long"
 #: Texts that share a band value are all paired up to this many; beyond it they form a star.
 ALL_PAIRS = 24
+#: About so many n-grams make a block of texts whose links are counted together.
+BLOCK_GRAMS = 50_000
+#: Columns of the tables of texts by n-grams that are multiplied at once.
+COLUMNS = 2048
 
 
 def band_shape(threshold: float, recall: float = RECALL, signature: int = SIGNATURE) -> tuple[int, int]:
@@ -122,19 +129,25 @@ def _may_reach(x: Column, y: Column, threshold: float) -> Column:
     return few + 1 >= threshold * many
 
 
+def _different(part: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, n-gram)`` of every different n-gram of each text."""
+    grams, offsets = part.shingles(words)
+    rows = np.repeat(np.arange(part.rows), np.diff(offsets))
+    order = np.lexsort((grams, rows))
+    grams, rows = grams[order], rows[order]
+    first = np.append(True, (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1]))[: len(grams)]
+    return rows[first], grams[first]
+
+
 def _grams(words: int):
     """Every different n-gram of each text, as ``id, gram``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in hashed_words(batch.column(1)):
-                grams, offsets = part.shingles(words)
-                rows = np.repeat(np.arange(part.rows), np.diff(offsets))
-                order = np.lexsort((grams, rows))
-                grams, rows = grams[order], rows[order]
-                first = np.append(True, (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1]))[: len(grams)]
-                ids = batch.column(0).slice(part.first, part.rows).to_numpy()[rows[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(grams[first].view(np.int64))], ["id", "gram"])
+                rows, grams = _different(part, words)
+                ids = batch.column(0).slice(part.first, part.rows).to_numpy()[rows]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(grams.view(np.int64))], ["id", "gram"])
 
     return run
 
@@ -183,6 +196,50 @@ def _apart(members: DataFrame, texts: DataFrame, links: DataFrame, words: int, t
     return few.unionByName(long).select(F.least("t.id", "u.id").alias("a"), F.greatest("t.id", "u.id").alias("b")).distinct()
 
 
+def _partners(words: int, threshold: float):
+    """For each text of two blocks, the documents of the other block that reach the threshold; for one block, those within it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table["id"].to_numpy(), return_index=True)[1])  # an id may have several rows
+        parts = [(rows + part.first, grams) for part in hashed_words(table["text"].combine_chunks()) for rows, grams in [_different(part, words)]]
+        rows, grams = (np.concatenate(x) for x in zip(*parts))
+        sizes = np.bincount(rows, minlength=len(table))
+        _, column, n = np.unique(grams, return_inverse=True, return_counts=True)
+        shared = n > 1
+        rows, column = rows[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        rows, column = rows[order], column[order]
+        block, copies = table["block"].to_numpy(), table["copies"].to_numpy()
+        low, high = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
+        both = np.zeros((len(low), len(high)))
+        for start in range(0, int(shared.sum()), COLUMNS):
+            a, b = np.searchsorted(column, (start, start + COLUMNS))
+            has = np.zeros((len(table), COLUMNS), np.float32)
+            has[rows[a:b], column[a:b] - start] = 1
+            both += has[low] @ has[high].T
+        similar = (both > 0) & (both >= threshold * (sizes[low][:, None] + sizes[high] - both) - 1e-9) & (low[:, None] != high)
+        found = np.zeros(len(table), np.int64)
+        found[low] = similar @ copies[high]
+        if table["low"][0] != table["high"][0]:
+            found[high] = copies[low] @ similar
+        return pa.table({"rep": table["id"], "partners": pa.array(found)})
+
+    return run
+
+
+def _all_partners(large: DataFrame, classes: DataFrame, groups: DataFrame, texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """``rep, partners``: the similar documents of every text in the classes that large band values belong to."""
+    starred = large.select(F.col("t.id").alias("rep"), F.lit(True).alias("starred")).distinct()
+    members = stored(groups.groupBy("rep").agg(F.sum("copies").alias("copies"), F.max("grams").alias("grams")).join(classes, "rep").join(starred, "rep", "left"), "class-members")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("grams") / BLOCK_GRAMS).alias("blocks"), F.max("starred").alias("starred"))
+    dealt = members.drop("starred").join(stored(blocks.where("starred").drop("starred"), "class-blocks"), "component")
+    dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(rep), blocks)")).join(texts, F.col("rep") == F.col("id"))
+    met = dealt.select("id", "copies", "block", "text", "component", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    met = met.select("id", "copies", "block", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    counted = met.groupBy("component", "low", "high").applyInArrow(_partners(words, threshold), "rep long, partners long")
+    return counted.groupBy("rep").agg(F.sum("partners").alias("partners"))
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -190,14 +247,15 @@ def near_duplicates(
     words: int = WORDS,
     threshold: float = THRESHOLD,
     recall: float = RECALL,
+    count_links: bool = True,
 ) -> DataFrame:
     """``<doc_id>, class_id, links``: one row per input row.
 
     Documents linked directly or through others share ``class_id``, the least id among them. ``links``
-    counts the documents that were compared with this one and reached the threshold, copies included:
-    all there are in groups of up to ``ALL_PAIRS`` texts; in larger ones at least one. Texts of fewer
-    than ``words`` words have one n-gram; texts without a word, and null texts, have no link. Rows that
-    share an id share a class; a null id has the class null and no links. Ids are integers.
+    counts the documents that reach the threshold with this one, copies included; without
+    ``count_links`` it may count fewer in large groups, which saves comparing all their texts. Texts of
+    fewer than ``words`` words have one n-gram; texts without a word, and null texts, have no link. Rows
+    that share an id share a class; a null id has the class null and no links. Ids are integers.
     """
     bands, rows = band_shape(threshold, recall)
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text"))
@@ -219,7 +277,8 @@ def near_duplicates(
     near = pairs.unionByName(stars).where(_may_reach(F.col("x"), F.col("y"), threshold))
     pairs = stored(near.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), "candidate-pairs")
     links = _similar(pairs, texts, words, threshold)
-    if not large.isEmpty():
+    grouped = not large.isEmpty()
+    if grouped:
         rest = stored(_apart(large, texts, links, words, threshold, recall).join(pairs, ["a", "b"], "left_anti"), "candidate-pairs")
         if not rest.isEmpty():
             links = links.unionByName(_similar(rest, texts, words, threshold))
@@ -227,6 +286,9 @@ def near_duplicates(
     sizes = groups.groupBy("rep").agg(F.sum("copies").alias("copies"))
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     partners = ends.join(sizes.withColumnRenamed("rep", "b"), "b").groupBy(F.col("a").alias("rep")).agg(F.sum("copies").alias("partners"))
+    if grouped and count_links:
+        counted = _all_partners(large, classes, groups, texts, words, threshold)
+        partners = partners.withColumnRenamed("partners", "some").join(counted, "rep", "left").select("rep", F.coalesce("partners", "some").alias("partners"))
     labelled = groups.join(classes, "rep", "left").join(partners, "rep", "left").select(
         "k1", "k2", F.coalesce("component", "rep").alias("class_id"), (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("links")
     )
@@ -240,7 +302,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     The document whose id names the class stays, as do rows with a null id. Rows that repeat that id
     stay together.
     """
-    copies = near_duplicates(docs.select(doc_id, text), doc_id, text).where(F.col(doc_id) != F.col("class_id"))
+    copies = near_duplicates(docs.select(doc_id, text), doc_id, text, count_links=False).where(F.col(doc_id) != F.col("class_id"))
     gone = copies.select(F.col(doc_id).alias("gone_id")).distinct()
     return docs.join(gone, docs[doc_id].cast("long") == F.col("gone_id"), "left_anti")
 

@@ -94,6 +94,19 @@ def test_large_group_near_the_threshold_equals_brute_force(spark):
     assert len(set(found.values())) > 1
 
 
+def test_every_link_of_a_large_group_counts(spark, monkeypatch):
+    monkeypatch.setattr("spindle.llm.near_duplicates.BLOCK_GRAMS", 3000)  # several blocks
+    draw, base, texts = random.Random(6), prose(78, 150), {}
+    for copy in range(70):
+        words = list(base)
+        for at in draw.sample(range(150), draw.randint(1, 4)):
+            words[at] = f"new{copy}"
+        texts[copy] = " ".join(words)
+    texts |= {100: texts[3], 101: texts[3], 102: texts[9]}
+    found = {r["doc_id"]: (r["class_id"], r["links"]) for r in near_duplicates(table(spark, texts.items())).collect()}
+    assert found == brute_classes(texts)
+
+
 def test_bands_reach_the_recall():
     bands, size = band_shape(0.8, 0.999)
     assert 1 - (1 - 0.8**size) ** bands >= 0.999
