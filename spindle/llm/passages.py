@@ -112,23 +112,13 @@ def best_chains(segments: list[tuple[int, int, int]]) -> list[list[tuple[int, in
 
 
 def _by_turn(chains: list[tuple[int, list]], least_words: int) -> Iterator[tuple[int, list, bool]]:
-    """The ``(other, chain, waits)`` of one document in stretches long enough for a passage.
+    """The ``(other, chain, waits)`` of one document.
 
     A chain waits if it lies inside a longer one that may make a passage by itself. In a group of near
     copies most seeds lead to one document and the rest to many others, which would only repeat the same
     passage.
     """
     kept: list[tuple[int, int]] = []
-    # A passage shows in seeds at short distances, whichever documents they lead to.
-    spans = sorted((c[0][0], c[-1][0] + c[-1][2]) for _, c in chains)
-    regions: list[list[int]] = []
-    for start, end in spans:
-        if regions and start <= regions[-1][1] + 2 * WINDOW:
-            regions[-1][1] = max(regions[-1][1], end)
-        else:
-            regions.append([start, end])
-    regions = [r for r in regions if r[1] - r[0] >= least_words - 2 * (WINDOW - 1)]
-    chains = [c for c in chains if any(a <= c[1][0][0] < b for a, b in regions)]
     for other, chain in sorted(chains, key=lambda c: c[1][0][0] - c[1][-1][0] - c[1][-1][2]):
         start, end = chain[0][0], chain[-1][0] + chain[-1][2]
         waits = any(a - MARGIN <= start and end <= b + MARGIN for a, b in kept)

@@ -139,6 +139,16 @@ def test_a_passage_inside_a_longer_unlike_one_is_found(spark):
         assert [(r["other_id"], r["start_word"], r["end_word"]) for r in found] == [(2, 40, 140)]
 
 
+def test_passages_edited_near_both_ends_are_found(spark):
+    texts = []
+    for pair in range(12):
+        passage = prose(200 + pair, 55)
+        edited = [f"edit{pair}" if at in (5, 11, 43, 49) else word for at, word in enumerate(passage)]
+        texts += [(2 * pair + k, " ".join(prose(300 + 2 * pair + k, 40) + words + prose(400 + 2 * pair + k, 40))) for k, words in enumerate((passage, edited))]
+    found = {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == {(2 * pair + 1, 2 * pair, 40, 95) for pair in range(12)}
+
+
 def test_chains_keep_the_order_in_both_texts():
     segments = [(0, 100, 20), (30, 130, 20), (60, 10, 25), (90, 160, 20)]
     assert best_chains(segments) == [[segments[0], segments[1], segments[3]], [segments[2]]]
