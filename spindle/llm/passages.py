@@ -3,7 +3,9 @@
 1. Seeds: of every few consecutive word runs the one with the least hash is taken, so two texts that
    share a stretch of words share seeds there, although only a fraction of all runs is kept.
 2. Matches: every occurrence of a seed is joined to its first occurrence in the corpus. A passage in
-   thousands of documents gives one match per seed and document, never all pairs.
+   thousands of documents gives one match per seed and document, never all pairs. Two seeds close to
+   each other that lead to different documents are also joined, as a pair, to the first document that
+   has both, as earlier documents may each hold only a part of the passage.
 3. Chains: the matches of a document with another one that continue each other form segments, and a
    Fenwick tree finds the best chain of segments in the same order in both texts, less a cost for the
    gaps between them. A chain bridges words that were changed, added or left out.
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.llm.tables import read, stored
-from spindle.llm.words import Words, hashed_words
+from spindle.llm.words import Words, hashed_words, mix
 
 #: Words per seed, and consecutive seeds of which at least one is kept.
 SEED, WINDOW = 6, 12
@@ -69,6 +71,39 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), ids, pa.array(place.astype(np.int32))], ["seed", "id", "at"])
 
 
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of batches sorted by their first column, a document's rows always together."""
+    rest = None
+    for batch in batches:
+        rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(np.int64)
+        rows = rows if rest is None else np.concatenate([rest, rows])
+        if len(rows):
+            cut = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+            if cut:
+                yield rows[:cut]
+            rest = rows[cut:]
+    if rest is not None:
+        yield rest
+
+
+def _seed_pairs(least_words: int):
+    """Pairs of a document's seeds within the length of a passage that lead to different documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for m in _documents(batches):
+            seeds = np.ascontiguousarray(m[:, 3]).view(np.uint64)
+            for lag in range(1, least_words + 1):
+                near = (m[lag:, 0] == m[:-lag, 0]) & (m[lag:, 1] - m[:-lag, 1] <= least_words)
+                if not near.any():
+                    break
+                at = np.flatnonzero(near & (m[lag:, 2] != m[:-lag, 2]))
+                pair = mix(mix(seeds[at]) + seeds[at + lag]).view(np.int64)
+                columns = [pa.array(pair), pa.array(m[at, 0]), pa.array(m[at, 1].astype(np.int32)), pa.array(m[at + lag, 1].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["pair", "id", "at", "next"])
+
+    return run
+
+
 def best_chains(segments: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
     """Disjoint chains of ``(start, other start, length)`` segments, the best first.
 
@@ -150,17 +185,8 @@ def _chained(least_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.list_(pa.int32()))
-        rest = np.zeros((0, 4), np.int64)
-        for batch in batches:
-            rows = np.concatenate([rest, np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(np.int64)])
-            if not len(rows):
-                continue
-            cut = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
-            rows, rest = rows[:cut], rows[cut:]
-            if len(rows):
-                yield batch_of(list(chains(rows)), kind)
-        if len(rest):
-            yield batch_of(list(chains(rest)), kind)
+        for rows in _documents(batches):
+            yield batch_of(list(chains(rows)), kind)
 
     def batch_of(found: list, kind: pa.DataType) -> pa.RecordBatch:
         ids, others, chain, waits = zip(*found) if found else ((), (), (), ())
@@ -278,8 +304,14 @@ def repeated_passages(
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text")).where("id is not null and text is not null")
     seeds = stored(texts.mapInArrow(_seeds, "seed long, id long, at int"), "seeds")
     first = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    matches = seeds.join(first.select("seed", "first"), "seed").where("id != first.id").select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"))
-    ordered = matches.repartition("id").sortWithinPartitions("id", "other", "at", "there")
+    matches = seeds.join(first.select("seed", "first"), "seed").where("id != first.id")
+    matches = stored(matches.select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"), "seed"), "matches")
+    by_place = matches.select("id", "at", "other", "seed").repartition("id").sortWithinPartitions("id", "at")
+    pairs = stored(by_place.mapInArrow(_seed_pairs(least_words), "pair long, id long, at int, next int"), "seed-pairs")
+    both = pairs.groupBy("pair").agg(F.min(F.struct("id", "at", "next")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    joined = pairs.join(both.select("pair", "first"), "pair").where("id != first.id")
+    ends = joined.select("id", F.col("first.id").alias("other"), F.expr("inline(array(struct(at, first.at as there), struct(next as at, first.next as there)))"))
+    ordered = matches.drop("seed").unionByName(ends.distinct()).repartition("id").sortWithinPartitions("id", "other", "at", "there")
     chains = stored(ordered.mapInArrow(_chained(least_words), "id long, other long, chain array<array<int>>, waits boolean"), "chains")
     found = _passages(chains.where("not waits"), texts, least_words, similarity)
     late = stored(_still_open(chains.where("waits"), found), "open-chains")

@@ -149,6 +149,16 @@ def test_passages_edited_near_both_ends_are_found(spark):
     assert found == {(2 * pair + 1, 2 * pair, 40, 95) for pair in range(12)}
 
 
+def test_a_passage_whose_halves_came_first_elsewhere_is_found(spark):
+    texts = []
+    for group in range(12):
+        whole = prose(500 + group, 60)
+        parts = (whole[:30], whole[30:], whole, whole)
+        texts += [(4 * group + k, " ".join(prose(600 + 4 * group + k, 40) + words + prose(700 + 4 * group + k, 40))) for k, words in enumerate(parts)]
+    found = {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == {(4 * group + 3, 4 * group + 2, 40, 100) for group in range(12)}
+
+
 def test_chains_keep_the_order_in_both_texts():
     segments = [(0, 100, 20), (30, 130, 20), (60, 10, 25), (90, 160, 20)]
     assert best_chains(segments) == [[segments[0], segments[1], segments[3]], [segments[2]]]
