@@ -48,6 +48,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
+def candidate_runs(text: str, spans: list[tuple[int, int, int, str]]) -> list[tuple[int, int]]:
+    """``(start, end)`` of the runs of credential characters that are long enough, without what the patterns found."""
+    found = []
+    for run in _RUN.finditer(text):
+        start = run.start()
+        for _, low, high, _ in spans:  # by start
+            if low < run.end() and start < high:
+                found.append((start, low))
+                start = high
+        found.append((start, run.end()))
+    return [(a, b) for a, b in found if b - a >= CANDIDATE]
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("stop", pa.int64()), ("value", pa.string())])
     for batch in batches:
@@ -58,13 +71,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = text or ""
                 spans = pattern_spans(text)
                 base.append([dict(zip(("kind", "start", "stop", "value"), s)) for s in spans])
-                runs.append(
-                    [
-                        {"kind": 3, "start": m.start(), "stop": m.end(), "value": m[0]}
-                        for m in _RUN.finditer(text)
-                        if not any(a < m.end() and m.start() < b for _, a, b, _ in spans)
-                    ]
-                )
+                runs.append([{"kind": 3, "start": a, "stop": b, "value": text[a:b]} for a, b in candidate_runs(text, spans)])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(base, pa.list_(span)), pa.array(runs, pa.list_(span))], ["id", "base", "runs"])
 
 

@@ -16,7 +16,7 @@ from spindle.llm.language import identify_languages
 from spindle.llm.mixing import mix_sources
 from spindle.llm.packing import first_fit_decreasing, pack, sequences
 from spindle.llm.quality import keep_good, score_quality
-from spindle.llm.secret_scan import format_evidence, pattern_spans, scan_secrets
+from spindle.llm.secret_scan import candidate_runs, format_evidence, pattern_spans, scan_secrets
 from spindle.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -172,3 +172,10 @@ def test_pipeline_keeps_columns_between_stages(spark, data_root):
         assert docs.columns == columns, name
         if name != "mixing":
             assert 0.5 * before < docs.count() <= before
+
+
+def test_what_follows_a_known_credential_is_scored_too():
+    # Made-up credentials.
+    key, secret = "AKIA" + "Q7" * 8, "wJa1rXUt" * 5
+    text = f"see {key}/{secret} and {'x' * 20}"
+    assert candidate_runs(text, pattern_spans(text)) == [(24, 65), (70, 90)]
