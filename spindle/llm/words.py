@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at once; a longer text is hashed on its own.
-CHUNK_BYTES = 1 << 22
+#: Bytes of text hashed at once; a longer text is hashed on its own. Small chunks keep a worker's memory low.
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
@@ -24,18 +25,26 @@ _VALUE = np.zeros(256, np.uint64)
 for _b in range(256):
     if chr(_b).isalnum() and _b < 128 or _b >= 128 or _b == 95:
         _VALUE[_b] = ord(chr(_b).lower()) if _b < 128 else _b
-_powers: dict[str, np.ndarray] = {}
+#: The same for terms of letters and digits only, which an underscore parts.
+TERM_BYTES = np.where(np.arange(256) == 95, np.uint64(0), _VALUE)
+
+
+def _powers_of(base: int, n: int) -> np.ndarray:
+    table = np.full(n, np.uint64(base))
+    table[:1] = 1
+    return np.multiply.accumulate(table)
+
+
+@cache
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers_of(_BASE, CHUNK_BYTES + 1), _powers_of(pow(_BASE, -1, 1 << 64), CHUNK_BYTES + 1)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, at least ``n`` of each."""
-    if not _powers or len(_powers["up"]) < n:
-        inverse = pow(_BASE, -1, 1 << 64)
-        for name, base in (("up", _BASE), ("down", inverse)):
-            table = np.full(n, np.uint64(base))
-            table[:1] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
+    """Powers of the base and of its inverse, at least ``n`` of each; those for long texts are not kept."""
+    if n <= CHUNK_BYTES + 1:
+        return _usual_powers()
+    return _powers_of(_BASE, n), _powers_of(pow(_BASE, -1, 1 << 64), n)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -79,15 +88,18 @@ class Words:
         """Two hashes of each row's whole word sequence: equal for the same words in the same order."""
         out = np.zeros((2, self.rows), np.uint64)
         place = np.arange(len(self.hashes)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
-        up, _ = _power_tables(max(CHUNK_BYTES, int(place.max(initial=0)) + 1))
+        up, _ = _power_tables(int(place.max(initial=0)) + 1)
         for k, salt in enumerate((0x51, 0xA7)):
             running = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.hashes ^ np.uint64(salt)) * up[place])])
             out[k] = mix(running[self.offsets[1:]] - running[self.offsets[:-1]])
         return out
 
 
-def hashed_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of a text column, a bounded number of bytes at a time; null counts as empty."""
+def hashed_words(texts: pa.Array, values: np.ndarray = _VALUE) -> Iterator[Words]:
+    """The words of a text column, a bounded number of bytes at a time; null counts as empty.
+
+    ``values`` says what each byte adds to a hash, 0 where it ends a word.
+    """
     column = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
@@ -96,7 +108,7 @@ def hashed_words(texts: pa.Array) -> Iterator[Words]:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, side="right")) - 1)
         part = data[bounds[first] : bounds[last]]
         rows = bounds[first : last + 1] - bounds[first]
-        value = _VALUE[part]
+        value = values[part]
         inside = np.zeros(len(part) + 1, bool)
         inside[:-1] = value != 0
         begins, stops = inside.copy(), np.zeros(len(part) + 1, bool)
@@ -106,7 +118,7 @@ def hashed_words(texts: pa.Array) -> Iterator[Words]:
         cuts = cuts[inside[cuts] & inside[cuts - 1]]  # two texts that meet within a word
         begins[cuts] = stops[cuts] = True
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-        up, down = _power_tables(max(CHUNK_BYTES, len(part) + 1))
+        up, down = _power_tables(len(part) + 1)
         running = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(value * up[: len(part)], out=running[1:])
         hashes = mix((running[ends] - running[starts]) * down[starts])
