@@ -304,7 +304,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     copies = near_duplicates(docs.select(doc_id, text), doc_id, text, count_links=False).where(F.col(doc_id) != F.col("class_id"))
     gone = copies.select(F.col(doc_id).alias("gone_id")).distinct()
-    return docs.join(gone, docs[doc_id].cast("long") == F.col("gone_id"), "left_anti")
+    return docs.join(gone, docs[doc_id].cast("long") == gone["gone_id"], "left_anti")
 
 
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:

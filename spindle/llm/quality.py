@@ -153,8 +153,8 @@ def keep_good(
     docs: DataFrame, labels: DataFrame, site: Column, section: Column, doc_id: str = "doc_id", text: str = "text", label: str = "quality"
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`score_quality` keeps."""
-    good = _scored(docs, labels, site, section, doc_id, text, label).where(F.col("score") >= KEEP_FROM)
-    return docs.join(good.select("h"), F.xxhash64(docs[doc_id], docs[text]) == F.col("h"), "left_semi")
+    good = _scored(docs, labels, site, section, doc_id, text, label).where(F.col("score") >= KEEP_FROM).select(F.col("h").alias("good"))
+    return docs.join(good, F.xxhash64(docs[doc_id], docs[text]) == good["good"], "left_semi")
 
 
 def document_quality_query(spark: SparkSession, folder: str) -> DataFrame:
