@@ -10,7 +10,6 @@ of thousands of pieces leave almost no padding, so packing needs no view of the
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,19 +28,20 @@ from spindle.llm.tables import read, stored
 SEQUENCE, END_ID = 2048, 1
 #: Pieces packed together, on average, and bytes of text tokenised at once.
 GROUP_PIECES, CHUNK_BYTES = 16_384, 1 << 22
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-
+#: Bytes of the words whose ids a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 1 << 22
 
 #: Combining marks, which may compose differently with small letters, and the start of special tokens.
-_AS_WRITTEN = re.compile("[\u0300-\u036f]|<\\|")
+_AS_WRITTEN = "[\u0300-\u036f]|<\\|"
+#: Stops after a letter, where the vocabulary always begins a new token.
+_STOPS = r"(\pL)([.,;:!?]+)"
 
 
-def _folded(text: str) -> str:
-    """The text with A-Z in lower case and line feeds as spaces, which the vocabulary treats alike."""
-    if not _AS_WRITTEN.search(text):
-        text = text.encode().lower().decode()  # bytes.lower leaves other letters alone
-    return text.replace("\n", " ")
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The texts cut at spaces, line feeds and stops, A-Z in lower case where the vocabulary treats it alike."""
+    small = pc.if_else(pc.match_substring_regex(texts, _AS_WRITTEN), texts, pc.ascii_lower(texts))
+    apart = pc.replace_substring_regex(small, _STOPS, r"\1 \2")
+    return pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
 
 
 class WordTokenizer:
@@ -55,35 +55,42 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._end = Tokenizer.from_file(path), end_id
-        self._forget()
+        self._tokenizer, self._bytes = Tokenizer.from_file(path), 0
+        self._code: dict[str | None, int] = {None: 0}  # None stands for the end of a document
+        self._ids, self._bounds = np.array([end_id], np.uint32), np.array([0, 1])
+
+    def _keep(self, words: list[str]) -> None:
+        """Forget all words but these."""
+        kept = [None, *(w for w in words if w in self._code)]
+        codes = np.array([self._code[w] for w in kept])
+        self._code, self._bytes = dict(zip(kept, range(len(kept)))), sum(map(len, kept[1:]))
+        self._ids, self._bounds = self._joined(codes)
 
-    def _forget(self) -> None:
-        self._code = {None: 0}  # None stands for the end of a document
-        self._ids, self._bounds = [np.array([self._end], np.uint32)], [np.array([0, 1])]
+    def _joined(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of words, and where each word's begin."""
+        lengths = self._bounds[codes + 1] - self._bounds[codes]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        return self._ids[np.arange(upto[-1]) + np.repeat(self._bounds[codes] - upto[:-1], lengths)], upto
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: the ids of all texts in one array, each text closed by the end id."""
-        words: list[str | None] = []
-        ends = np.zeros(len(texts) + 1, np.int64)
-        for i, text in enumerate(texts):
-            words += _folded(text).split(" ")
-            words.append(None)
-            ends[i + 1] = len(words)
-        if len(self._code) > REMEMBERED_WORDS:
-            self._forget()
-        new = list(set(words) - self._code.keys())
+        words = _words(texts)
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+        found = words.flatten().dictionary_encode()
+        different = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self._bytes > REMEMBERED_BYTES:
+            self._keep(different)
+        new = [w for w in different if w not in self._code]
         if new:
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self._code.update(zip(new, range(len(self._code), len(self._code) + len(new))))
-            self._ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            self._bounds.append(self._bounds[-1][-1] + np.cumsum(list(map(len, found))))
-            self._ids, self._bounds = [np.concatenate(self._ids)], [np.concatenate(self._bounds)]
-        known, bounds = self._ids[0], self._bounds[0]
-        codes = np.fromiter(map(self._code.__getitem__, words), np.int64, len(words))
-        lengths = bounds[codes + 1] - bounds[codes]
-        upto = np.concatenate([[0], np.cumsum(lengths)])
-        return known[np.arange(upto[-1]) + np.repeat(bounds[codes] - upto[:-1], lengths)], upto[ends]
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+            self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(list(map(len, ids)))])
+            self._bytes += sum(map(len, new))
+        code = np.fromiter(map(self._code.__getitem__, different), np.int64, len(different))
+        codes = np.insert(code[found.indices.to_numpy()], ends[1:], 0)
+        ids, upto = self._joined(codes)
+        return ids, upto[ends + np.arange(len(ends))]
 
 
 @lru_cache(maxsize=1)
@@ -97,12 +104,12 @@ def _pieces(path: str, end_id: int, size: int, with_ids: bool):
         encoder = _tokenizer(path, end_id)
         draw = np.random.default_rng([7, TaskContext.get().partitionId()])
         for batch in batches:
-            upto = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()])
+            upto = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()])
             first = 0
             while first < batch.num_rows:
                 last = max(first + 1, int(np.searchsorted(upto, upto[first] + CHUNK_BYTES, side="right")) - 1)
                 part = batch.slice(first, last - first)
-                ids, offsets = encoder.encode(part.column(1).fill_null("").to_pylist())
+                ids, offsets = encoder.encode(part.column(1).fill_null(""))
                 totals = np.diff(offsets)
                 count = -(-totals // size)
                 doc = np.repeat(np.arange(len(totals)), count)
@@ -180,11 +187,20 @@ def pack(
     return found.groupBy(F.pmod("deal", F.lit(groups))).applyInPandas(place, out).withColumnRenamed("doc_id", doc_id)
 
 
-def sequences(pieces: DataFrame, size: int = SEQUENCE, pad_id: int = 0) -> DataFrame:
-    """``sequence_id, input_ids, length``: the packed sequences, padded to ``size``, from pieces with ``ids``."""
-    parts = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("p"), F.sum("length").alias("length"))
-    ids = F.flatten(F.col("p.ids"))
-    return parts.select("sequence_id", F.concat(ids, F.array_repeat(F.lit(pad_id), (F.lit(size) - F.col("length")).cast("int"))).alias("input_ids"), "length")
+def sequences(pieces: DataFrame, size: int = SEQUENCE, pad_id: int = 0, doc_id: str = "doc_id") -> DataFrame:
+    """``sequence_id, input_ids, length, pieces``: the packed sequences from pieces with ``ids``.
+
+    ``input_ids`` are padded to ``size``; ``pieces`` says which tokens of which documents lie where.
+    """
+    piece = F.struct("offset", F.col(doc_id).alias("doc_id"), "start", "length", "ids")
+    parts = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("p"), F.sum("length").alias("length"))
+    padding = F.array_repeat(F.lit(pad_id), (F.lit(size) - F.col("length")).cast("int"))
+    return parts.select(
+        "sequence_id",
+        F.concat(F.flatten(F.col("p.ids")), padding).alias("input_ids"),
+        "length",
+        F.transform("p", lambda x: x.dropFields("ids")).alias("pieces"),
+    )
 
 
 def packed_documents_query(spark: SparkSession, folder: str) -> DataFrame:
