@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spindle.llm.exact_dedup import drop_exact_duplicates
 from spindle.llm.mixing import mix_sources
 from spindle.llm.near_duplicates import drop_near_duplicates
-from spindle.llm.packing import pack
+from spindle.llm.packing import pack, sequences
 from spindle.llm.quality import keep_good
 from spindle.llm.tables import read, stored
 
@@ -41,8 +41,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Lay the documents' tokens out in training sequences, which say what they hold."""
+    return sequences(pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), with_ids=True))
 
 
 STAGES = [
