@@ -24,15 +24,32 @@ def load_votes(votes: DataFrame) -> DataFrame:
 def voters_by_post(votes: DataFrame, vote_type: int = 5, more_than: int = 10) -> DataFrame:
     """``post_id, user_ids``: posts with more than ``more_than`` distinct voters of one vote type.
 
-    ``collect_set`` aggregates partially on the map side, so repeated votes are dropped before the
-    shuffle; only posts above the bar keep their (sorted) voter arrays.
+    Repeated votes are dropped and voters counted as rows; only posts above the bar gather theirs in an array.
     """
-    voters = votes.where((F.col("vote_type_id") == vote_type) & F.col("user_id").isNotNull())
+    voters = voter_occurrences(votes, vote_type)
+    many = voters.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > more_than)
     return (
-        voters.groupBy("post_id")
-        .agg(F.collect_set("user_id").alias("users"))
-        .where(F.size("users") > more_than)
-        .select("post_id", F.array_sort("users").alias("user_ids"))
+        voters.join(many, "set_id", "left_semi")
+        .groupBy(F.col("set_id").alias("post_id"))
+        .agg(F.array_sort(F.collect_list("token")).alias("user_ids"))
+    )
+
+
+def vote_records(votes: DataFrame) -> DataFrame:
+    """``post_id, voters, votes_by_type, totals``: everything about a post's votes as one nested record.
+
+    ``voters`` are its distinct identified voters in numeric order, ``votes_by_type`` counts distinct votes
+    per type, and ``totals`` holds the numbers of votes and voters.
+    """
+    per_type = votes.select("id", "post_id", "vote_type_id").distinct().groupBy("post_id", "vote_type_id").agg(F.count(F.lit(1)).alias("n"))
+    types = per_type.groupBy("post_id").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("vote_type_id", "n")))).alias("votes_by_type"), F.sum("n").alias("votes")
+    )
+    known = votes.where(F.col("user_id").isNotNull()).select("post_id", "user_id").distinct()
+    voters = known.groupBy("post_id").agg(F.array_sort(F.collect_list("user_id")).alias("voters"))
+    found = F.coalesce("voters", F.array().cast("array<bigint>"))
+    return types.join(voters, "post_id", "left").select(
+        "post_id", found.alias("voters"), "votes_by_type", F.struct("votes", F.size(found).cast("bigint").alias("voters")).alias("totals")
     )
 
 

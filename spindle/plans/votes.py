@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators import votes
-from spindle.sources.sinks import tab_line, write_report, write_table
-from spindle.sources.tables import read_table
+from spindle.session import fresh_work_path
+from spindle.sources.sinks import tab_line, write_nested_table, write_report, write_table
+from spindle.sources.tables import read_table, table_path
+from spindle.sources.text_files import read_nested_table
+
+#: The record of a post's votes.
+VOTE_RECORD = "post_id bigint, voters array<bigint>, votes_by_type map<int,bigint>, totals struct<votes:bigint,voters:bigint>"
 
 
 def _votes(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -42,6 +47,18 @@ def approx_distinct_voters_by_post_query(spark: SparkSession, folder: str) -> Da
     return votes.approx_distinct_voters_by_post(_votes(spark, folder, ["post_id", "user_id"]))
 
 
+def nested_vote_records_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's votes as one nested record, stored as delimited text and loaded back."""
+    path = fresh_work_path(spark, "vote-records")
+    run_vote_records(spark, table_path(folder, "post_votes"), path)
+    return read_nested_table(spark, path, VOTE_RECORD)[0]
+
+
+def run_vote_records(spark: SparkSession, input_path: str, output: str) -> None:
+    """Write one line of delimited text per post, which :func:`read_nested_table` loads as ``VOTE_RECORD``."""
+    write_nested_table(votes.vote_records(spark.read.parquet(input_path)), output)
+
+
 def run_load_votes(spark: SparkSession, input_path: str, output: str) -> None:
     """Write one row per vote id as a table."""
     write_table(votes.load_votes(spark.read.parquet(input_path)), output)
@@ -65,6 +82,14 @@ def run_top_vote_types(spark: SparkSession, input_path: str, output: str, k: int
 LOAD_VOTES_SQL = (
     "SELECT DISTINCT id, post_id, vote_type_id, user_id, creation_time FROM post_votes"
 )
+NESTED_VOTE_RECORDS_SQL = (
+    "WITH v AS (SELECT DISTINCT id, post_id, vote_type_id, user_id FROM post_votes), "
+    "t AS (SELECT post_id, vote_type_id, count(*)::BIGINT AS n FROM v GROUP BY 1, 2), "
+    "m AS (SELECT post_id, map_from_entries(list({'k': vote_type_id, 'v': n})) AS votes_by_type, sum(n)::BIGINT AS votes "
+    "FROM t GROUP BY 1), "
+    "u AS (SELECT post_id, coalesce(list_sort(list(DISTINCT user_id) FILTER (user_id IS NOT NULL)), []) AS voters FROM v GROUP BY 1) "
+    "SELECT post_id, voters, votes_by_type, {'votes': votes, 'voters': len(voters)} AS totals FROM m JOIN u USING (post_id)"
+)
 MONTHLY_VOTES_SQL = (
     "WITH v AS (SELECT DISTINCT id, post_id, vote_type_id, "
     "try_cast(regexp_extract(creation_time::VARCHAR, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) AS day FROM post_votes) "
