@@ -12,6 +12,9 @@
 4. Alignment: chains are extended into both texts, gaps are aligned word by word, and what is long and
    similar enough is a repeated passage. A chain inside a longer one waits until that one is aligned,
    and follows unless a passage was found there.
+5. Exact runs: a seed's first document may hold too little of a passage that two later ones share. Where
+   recurring seeds lie outside every passage found, close enough together for a passage, all runs of the
+   least length are compared. Equal runs lead to chains and alignments as seeds do.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.tables import read, stored
+from spindle.llm.tables import Scratch, read
 from spindle.llm.words import Words, hashed_words, mix
 
 #: Words per seed, and consecutive seeds of which at least one is kept.
@@ -184,14 +187,14 @@ def _chained(least_words: int):
         yield from ((document, *c) for c in _by_turn(found, least_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.list_(pa.int32()))
         for rows in _documents(batches):
-            yield batch_of(list(chains(rows)), kind)
-
-    def batch_of(found: list, kind: pa.DataType) -> pa.RecordBatch:
-        ids, others, chain, waits = zip(*found) if found else ((), (), (), ())
-        columns = [pa.array(ids, pa.int64()), pa.array(others, pa.int64()), pa.array(chain, kind), pa.array(waits, pa.bool_())]
-        return pa.RecordBatch.from_arrays(columns, ["id", "other", "chain", "waits"])
+            together: dict[tuple, list] = {}
+            for document, other, chain, waits in chains(rows):
+                together.setdefault((document, other, waits), []).append(chain)
+            ids, others, waits = zip(*together) if together else ((), (), ())
+            kind = pa.list_(pa.list_(pa.list_(pa.int32())))
+            columns = [pa.array(ids, pa.int64()), pa.array(others, pa.int64()), pa.array(list(together.values()), kind), pa.array(waits, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "other", "chains", "waits"])
 
     return run
 
@@ -262,12 +265,13 @@ def _aligned(least_words: int, similarity: float):
             keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
             for key, (p, i), (q, j) in zip(keys, _rows(batch.column(3)), _rows(batch.column(4))):
                 a, b = p.hashes[p.offsets[i] : p.offsets[i + 1]], q.hashes[q.offsets[j] : q.offsets[j + 1]]
-                # A chain that bridges too much to count as a whole may hold passages that do.
-                for chain in [key[2]], [[segment] for segment in key[2]] if len(key[2]) > 1 else []:
-                    spans = {span for c in chain if (span := _passage(a, b, c, least_words, similarity))}
-                    found += [(*key[:2], *span[:4], *_characters(p, i, *span[:2]), span[4]) for span in sorted(spans)]
-                    if spans:
-                        break
+                spans = set()
+                for chain in key[2]:
+                    whole = _passage(a, b, chain, least_words, similarity)
+                    # A chain that bridges too much to count as a whole may hold passages that do.
+                    parts = [whole] if whole or len(chain) == 1 else [_passage(a, b, [segment], least_words, similarity) for segment in chain]
+                    spans.update(filter(None, parts))
+                found += [(*key[:2], *span[:4], *_characters(p, i, *span[:2]), span[4]) for span in sorted(spans)]
             columns = zip(*found) if found else [[]] * len(names)
             kinds = [pa.int64()] * (len(names) - 1) + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
@@ -275,18 +279,101 @@ def _aligned(least_words: int, similarity: float):
     return run
 
 
-def _passages(chains: DataFrame, texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """The passages around some chains."""
-    own = chains.join(texts.select("id", "text"), "id")
-    both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select("id", "other", "chain", "text", "other_text")
-    return stored(both.mapInArrow(_aligned(least_words, similarity), _PASSAGE), "passages")
+def _stretches(least_words: int):
+    """Where the given seeds of a document lie close enough together for a passage around them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for m in _documents(batches):
+            first = np.flatnonzero(np.append(True, (np.diff(m[:, 0]) != 0) | (np.diff(m[:, 1]) > 2 * WINDOW)))
+            last = np.append(first[1:], len(m)) - 1
+            # The outermost seeds of a passage are at most a window away from its ends.
+            wide = m[last, 1] - m[first, 1] >= least_words - SEED - 2 * (WINDOW - 1)
+            first, last = first[wide], last[wide]
+            low, high = np.maximum(m[first, 1] - WINDOW + 1, 0), m[last, 1] + SEED + WINDOW - 1
+            yield pa.RecordBatch.from_arrays([pa.array(m[first, 0]), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], ["id", "low", "high"])
+
+    return run
+
+
+def _runs(least_words: int):
+    """The hashes of all runs of ``least_words`` words in the stretches of some texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, stretches = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for part in hashed_words(batch.column(2)):
+                hashes, offsets = part.shingles(least_words)
+                words = np.diff(part.offsets)
+                for i in range(part.rows):
+                    spans = [np.arange(s["low"], min(s["high"], words[i]) - least_words + 1) for s in stretches[part.first + i]]
+                    at = np.unique(np.concatenate(spans)).astype(np.int64)
+                    columns = [pa.array(hashes[offsets[i] + at].view(np.int64)), pa.array(np.full(len(at), ids[part.first + i], np.int64)), pa.array(at.astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays(columns, ["run", "id", "at"])
+
+    return run
+
+
+def _chains(matches: DataFrame, least_words: int) -> DataFrame:
+    """The chains of ``id, other, at, there`` matches, those of two texts together."""
+    ordered = matches.select("id", "other", "at", "there").repartition("id").sortWithinPartitions("id", "other", "at", "there")
+    return ordered.mapInArrow(_chained(least_words), "id long, other long, chains array<array<array<int>>>, waits boolean")
+
+
+def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the passages found in their document as ``spans``, null if there are none."""
+    return rows.join(found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans")), "id", "left")
 
 
 def _still_open(chains: DataFrame, found: DataFrame) -> DataFrame:
     """The chains that do not lie inside a passage found in their document."""
-    spans = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
-    inside = f"exists(spans, s -> s.start_word - {MARGIN} <= chain[0][0] and element_at(chain, -1)[0] + element_at(chain, -1)[2] <= s.end_word + {MARGIN})"
-    return chains.join(spans, "id", "left").where(f"spans is null or not {inside}").select("id", "other", "chain")
+    inside = f"exists(spans, s -> s.start_word - {MARGIN} <= c[0][0] and element_at(c, -1)[0] + element_at(c, -1)[2] <= s.end_word + {MARGIN})"
+    left = F.expr(f"if(spans is null, chains, filter(chains, c -> not {inside}))")
+    return _with_spans(chains, found).select("id", "other", left.alias("chains")).where("size(chains) > 0")
+
+
+def _passages(scratch: Scratch, name: str, chains: DataFrame, texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """The passages around some chains: first those that do not wait, then what these leave open."""
+
+    def aligned(part: DataFrame, turn: str) -> DataFrame:
+        own = part.join(texts.select("id", "text"), "id")
+        both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select("id", "other", "chains", "text", "other_text")
+        found = scratch.save(both.mapInArrow(_aligned(least_words, similarity), _PASSAGE), f"{name}-{turn}")
+        scratch.drop()
+        return found
+
+    found = aligned(chains.where("not waits"), "first")
+    late = scratch.save(_still_open(chains.where("waits"), found), f"{name}-open")
+    if not late.isEmpty():
+        found = found.unionByName(aligned(late, "late"))
+    scratch.drop(f"{name}-open")
+    return found
+
+
+def _seed_chains(scratch: Scratch, matches: DataFrame, least_words: int) -> DataFrame:
+    """Chains of the seeds that lead to an earlier document, alone or in pairs."""
+    later = matches.where("id != other")
+    by_place = later.select("id", "at", "other", "seed").repartition("id").sortWithinPartitions("id", "at")
+    pairs = scratch.save(by_place.mapInArrow(_seed_pairs(least_words), "pair long, id long, at int, next int"), "seed-pairs")
+    both = pairs.groupBy("pair").agg(F.min(F.struct("id", "at", "next")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    joined = pairs.join(both.select("pair", "first"), "pair").where("id != first.id")
+    ends = joined.select("id", F.col("first.id").alias("other"), F.expr("inline(array(struct(at, first.at as there), struct(next as at, first.next as there)))"))
+    return scratch.save(_chains(later.select("id", "other", "at", "there").unionByName(ends.distinct()), least_words), "chains")
+
+
+def _run_chains(scratch: Scratch, matches: DataFrame, found: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
+    """Chains of equal runs around the seeds that recur outside the passages found."""
+    outside = _with_spans(matches.where("id != other"), found).where(f"spans is null or not exists(spans, s -> s.start_word <= at and at + {SEED} <= s.end_word)")
+    places = matches.join(outside.select("seed").distinct(), "seed", "left_semi").select("id", "at")
+    stretches = places.repartition("id").sortWithinPartitions("id", "at").mapInArrow(_stretches(least_words), "id long, low int, high int")
+    by_text = stretches.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("stretches")).join(texts, "id").select("id", "stretches", "text")
+    runs = scratch.save(by_text.mapInArrow(_runs(least_words), "run long, id long, at int"), "runs")
+    first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    equal = runs.join(first.select("run", "first"), "run").where("id != first.id")
+    # A run stands for seeds along it, close enough to continue one another.
+    steps = F.explode(F.sequence(F.lit(0), F.lit(max(least_words - SEED, 0)), F.lit(WINDOW))).alias("step")
+    points = equal.select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"), steps)
+    points = points.select("id", "other", (F.col("at") + F.col("step")).alias("at"), (F.col("there") + F.col("step")).alias("there")).distinct()
+    return scratch.save(_still_open(_chains(points, least_words), found).withColumn("waits", F.lit(False)), "run-chains")
 
 
 def repeated_passages(
@@ -300,23 +387,25 @@ def repeated_passages(
     first document is the one with the least id; it appears as ``other_id``. Repeats within one
     document alone are not reported, nor are texts too short, empty or null. Rows that repeat an id
     should repeat its text too; rows with a null id are ignored. Ids are integers.
+
+    Every run of ``least_words`` equal words that two documents share is reported or overlaps a reported
+    passage of the later one. Edited passages are found if enough short runs in them are unchanged.
     """
     texts = docs.select(docs[doc_id].cast("long").alias("id"), docs[text].cast("string").alias("text")).where("id is not null and text is not null")
-    seeds = stored(texts.mapInArrow(_seeds, "seed long, id long, at int"), "seeds")
+    scratch = Scratch(docs.sparkSession)
+    seeds = scratch.save(texts.mapInArrow(_seeds, "seed long, id long, at int"), "seeds")
     first = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    matches = seeds.join(first.select("seed", "first"), "seed").where("id != first.id")
-    matches = stored(matches.select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"), "seed"), "matches")
-    by_place = matches.select("id", "at", "other", "seed").repartition("id").sortWithinPartitions("id", "at")
-    pairs = stored(by_place.mapInArrow(_seed_pairs(least_words), "pair long, id long, at int, next int"), "seed-pairs")
-    both = pairs.groupBy("pair").agg(F.min(F.struct("id", "at", "next")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    joined = pairs.join(both.select("pair", "first"), "pair").where("id != first.id")
-    ends = joined.select("id", F.col("first.id").alias("other"), F.expr("inline(array(struct(at, first.at as there), struct(next as at, first.next as there)))"))
-    ordered = matches.drop("seed").unionByName(ends.distinct()).repartition("id").sortWithinPartitions("id", "other", "at", "there")
-    chains = stored(ordered.mapInArrow(_chained(least_words), "id long, other long, chain array<array<int>>, waits boolean"), "chains")
-    found = _passages(chains.where("not waits"), texts, least_words, similarity)
-    late = stored(_still_open(chains.where("waits"), found), "open-chains")
-    if not late.isEmpty():
-        found = found.unionByName(_passages(late, texts, least_words, similarity))
+    matches = seeds.join(first.select("seed", "first"), "seed").select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"), "seed")
+    matches = scratch.save(matches, "matches")
+    del seeds, first
+    scratch.drop("seeds")
+    chains = _seed_chains(scratch, matches, least_words)
+    scratch.drop("seed-pairs")
+    found = _passages(scratch, "passages", chains, texts, least_words, similarity)
+    more = _run_chains(scratch, matches, found, texts, least_words)
+    scratch.drop("chains", "matches", "runs")
+    found = found.unionByName(_passages(scratch, "run-passages", more, texts, least_words, similarity))
+    scratch.drop("run-chains")
     return found.withColumnRenamed("other", "other_id").withColumnRenamed("id", doc_id)
 
 

@@ -159,6 +159,18 @@ def test_a_passage_whose_halves_came_first_elsewhere_is_found(spark):
     assert found == {(4 * group + 3, 4 * group + 2, 40, 100) for group in range(12)}
 
 
+@pytest.mark.parametrize("length, middle", [(55, 49), (60, 48), (50, 49)])
+def test_a_passage_whose_middle_came_first_elsewhere_is_found(spark, length, middle):
+    texts = []
+    for group in range(100):
+        whole = prose(1000 + group, length)
+        start = (length - middle) // 2
+        parts = (whole[start : start + middle], whole, whole)
+        texts += [(3 * group + k, " ".join(prose(2000 + 3 * group + k, 30) + words + prose(3000 + 3 * group + k, 30))) for k, words in enumerate(parts)]
+    found = {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"]) for r in repeated_passages(table(spark, texts)).collect()}
+    assert found == {(3 * group + 2, 3 * group + 1, 30, 30 + length) for group in range(100)}
+
+
 def test_chains_keep_the_order_in_both_texts():
     segments = [(0, 100, 20), (30, 130, 20), (60, 10, 25), (90, 160, 20)]
     assert best_chains(segments) == [[segments[0], segments[1], segments[3]], [segments[2]]]
