@@ -42,6 +42,9 @@ ALIGNED_GAP = 64
 #: In an extension, words that differ count so many times as much as words that agree, and it ends
 #: where it has lost this much.
 DIFFERENCE, DROP = 4, 16
+#: Words on either side of a chain that are sent along for its extension; where they do not suffice, the
+#: whole text is.
+REACH = 256
 
 
 def seed_positions(part: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,17 +212,20 @@ def _common(a: list[int], b: list[int]) -> int:
     return row[-1]
 
 
-def _extension(same: np.ndarray) -> tuple[int, int]:
-    """``(words, matches)``: how far to extend along words that agree or not."""
+def _extension(same: np.ndarray) -> tuple[int, int, bool]:
+    """``(words, matches, at_edge)``: how far to extend along words that agree or not, and whether more words could matter."""
     gain = np.cumsum(np.where(same, 1, -DIFFERENCE))
     lost = np.flatnonzero(np.maximum.accumulate(np.maximum(gain, 0)) - gain > DROP)
     gain = gain[: lost[0]] if len(lost) else gain
     best = int(gain.argmax()) + 1 if len(gain) and gain.max() > 0 else 0
-    return best, int(same[:best].sum())
+    return best, int(same[:best].sum()), not len(lost)
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[list[int]]) -> tuple[int, int, int, int, int]:
-    """``(start, end, other start, other end, matches)`` of the passage around a chain in word hashes ``a`` and ``b``."""
+def align(a: np.ndarray, b: np.ndarray, chain: list[list[int]]) -> tuple[tuple[int, int, int, int], int, tuple[bool, bool]]:
+    """``((start, end, other start, other end), matches, edges)`` of the passage around a chain in word hashes ``a`` and ``b``.
+
+    ``edges`` tells whether words before or after ``a`` could change it.
+    """
     matches = sum(int((a[x : x + n] == b[y : y + n]).sum()) for x, y, n in chain)
     for (x, y, n), (v, w, _) in zip(chain[:-1], chain[1:]):
         if v - x - n <= ALIGNED_GAP and w - y - n <= ALIGNED_GAP:
@@ -227,14 +233,24 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[list[int]]) -> tuple[int, in
     (x, y, _), (v, w, n) = chain[0], chain[-1]
     v, w = v + n, w + n
     back, ahead = min(x, y), min(len(a) - v, len(b) - w)
-    before, more = _extension(a[x - back : x][::-1] == b[y - back : y][::-1])
-    after, again = _extension(a[v : v + ahead] == b[w : w + ahead])
-    return x - before, v + after, y - before, w + after, matches + more + again
+    before, more, first = _extension(a[x - back : x][::-1] == b[y - back : y][::-1])
+    after, again, last = _extension(a[v : v + ahead] == b[w : w + ahead])
+    edges = first and back == x, last and ahead == len(a) - v
+    return (x - before, v + after, y - before, w + after), matches + more + again, edges
+
+
+class NeedsWholeText(Exception):
+    """A passage may reach beyond the words that were sent along."""
+
 
+def _passage(a: np.ndarray, b: np.ndarray, chain: list[list[int]], cut: tuple[bool, bool], least_words: int, similarity: float) -> tuple | None:
+    """The aligned span of a chain and its similarity, if it is long and similar enough.
 
-def _passage(a: np.ndarray, b: np.ndarray, chain: list[list[int]], least_words: int, similarity: float) -> tuple | None:
-    """The aligned span of a chain and its similarity, if it is long and similar enough."""
-    *span, matches = align(a, b, chain)
+    ``cut`` tells whether words are missing before and after ``a``.
+    """
+    span, matches, edges = align(a, b, chain)
+    if cut[0] and edges[0] or cut[1] and edges[1]:
+        raise NeedsWholeText
     alike = matches / max(span[1] - span[0], span[3] - span[2])
     return (*span, alike) if span[1] - span[0] >= least_words and alike >= similarity else None
 
@@ -256,22 +272,62 @@ def _characters(part: Words, row: int, start: int, end: int) -> tuple[int, int]:
 _PASSAGE = "id long, other long, start_word long, end_word long, other_start long, other_end long, start_char long, end_char long, similarity double"
 
 
+_EXCERPT = "id long, other long, chains array<array<array<int>>>, text string, word long, char long, cut_before boolean, cut_after boolean"
+
+
+def _excerpts(reach: int | None):
+    """The part of a text around its chains, with ``reach`` words on either side, or all of it.
+
+    Places in the chains count from the start of the part, ``word`` and ``char`` tell where that is.
+    """
+    names = ["id", "other", "chains", "text", "word", "char", "cut_before", "cut_after"]
+    kinds = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.list_(pa.int32()))), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for one, other, chains, (part, i) in zip(*(batch.column(c).to_pylist() for c in range(3)), _rows(batch.column(3))):
+                words = int(part.offsets[i + 1] - part.offsets[i])
+                low, high = 0, words
+                if reach is not None:
+                    low = max(min(c[0][0] for c in chains) - reach, 0)
+                    high = min(max(c[-1][0] + c[-1][2] for c in chains) + reach, words)
+                begin = part.starts[part.offsets[i] + low]
+                text = part.data[begin : part.ends[part.offsets[i] + high - 1]].tobytes()
+                chains = [[[x - low, y, n] for x, y, n in c] for c in chains]
+                out.append((one, other, chains, text, low, _characters(part, i, low, high)[0], low > 0, high < words))
+            columns = [pa.array(list(c), k) for c, k in zip(zip(*out) if out else [[]] * len(names), kinds)]
+            columns[3] = columns[3].cast(pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return run
+
+
 def _aligned(least_words: int, similarity: float):
+    """The passages of pairs of texts; one row without a similarity if the whole text is needed."""
     names = [c.split()[0] for c in _PASSAGE.split(", ")]
 
+    def spans_of(a: np.ndarray, b: np.ndarray, chains: list, cut: tuple[bool, bool]) -> list[tuple]:
+        spans = set()
+        for chain in chains:
+            whole = _passage(a, b, chain, cut, least_words, similarity)
+            # A chain that bridges too much to count as a whole may hold passages that do.
+            parts = [whole] if whole or len(chain) == 1 else [_passage(a, b, [segment], cut, least_words, similarity) for segment in chain]
+            spans.update(filter(None, parts))
+        return sorted(spans)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist())
-            for key, (p, i), (q, j) in zip(keys, _rows(batch.column(3)), _rows(batch.column(4))):
+            keys = zip(*(batch.column(c).to_pylist() for c in (0, 1, 2, 4, 5, 6, 7)))
+            for (one, other, chains, word, char, *cut), (p, i), (q, j) in zip(keys, _rows(batch.column(3)), _rows(batch.column(8))):
                 a, b = p.hashes[p.offsets[i] : p.offsets[i + 1]], q.hashes[q.offsets[j] : q.offsets[j + 1]]
-                spans = set()
-                for chain in key[2]:
-                    whole = _passage(a, b, chain, least_words, similarity)
-                    # A chain that bridges too much to count as a whole may hold passages that do.
-                    parts = [whole] if whole or len(chain) == 1 else [_passage(a, b, [segment], least_words, similarity) for segment in chain]
-                    spans.update(filter(None, parts))
-                found += [(*key[:2], *span[:4], *_characters(p, i, *span[:2]), span[4]) for span in sorted(spans)]
+                try:
+                    for start, end, there, until, alike in spans_of(a, b, chains, tuple(cut)):
+                        first, last = _characters(p, i, start, end)
+                        found.append((one, other, word + start, word + end, there, until, char + first, char + last, alike))
+                except NeedsWholeText:
+                    found.append((one, other, *[None] * 7))
             columns = zip(*found) if found else [[]] * len(names)
             kinds = [pa.int64()] * (len(names) - 1) + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
@@ -334,12 +390,15 @@ def _still_open(chains: DataFrame, found: DataFrame) -> DataFrame:
 def _passages(scratch: Scratch, name: str, chains: DataFrame, texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """The passages around some chains: first those that do not wait, then what these leave open."""
 
-    def aligned(part: DataFrame, turn: str) -> DataFrame:
-        own = part.join(texts.select("id", "text"), "id")
-        both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select("id", "other", "chains", "text", "other_text")
+    def aligned(part: DataFrame, turn: str, reach: int | None = REACH) -> DataFrame:
+        own = part.join(texts.select("id", "text"), "id").select("id", "other", "chains", "text").mapInArrow(_excerpts(reach), _EXCERPT)
+        both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select(*own.columns, "other_text")
         found = scratch.save(both.mapInArrow(_aligned(least_words, similarity), _PASSAGE), f"{name}-{turn}")
         scratch.drop()
-        return found
+        cut = found.where("similarity is null").select("id", "other").distinct()
+        if reach is None or cut.isEmpty():
+            return found
+        return found.where("similarity is not null").unionByName(aligned(part.join(cut, ["id", "other"], "left_semi"), f"{turn}-whole", None))
 
     found = aligned(chains.where("not waits"), "first")
     late = scratch.save(_still_open(chains.where("waits"), found), f"{name}-open")

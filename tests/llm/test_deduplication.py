@@ -171,6 +171,20 @@ def test_a_passage_whose_middle_came_first_elsewhere_is_found(spark, length, mid
     assert found == {(3 * group + 2, 3 * group + 1, 30, 30 + length) for group in range(100)}
 
 
+def test_long_texts_give_whole_passages(spark):
+    """One passage lies deep in both texts; of the other one, only the first words first occur in text 2."""
+    early, late = prose(5001, 2000), prose(5002, 100)
+    texts = [
+        (1, " ".join(early[40:])), (2, "é " * 50 + " ".join(early)), (3, " ".join(prose(5003, 3000) + early + prose(5004, 900) + late + prose(5005, 900))),
+        (4, "ü, " * 900 + " ".join(late + prose(5006, 700))),
+    ]
+    found = {(r["doc_id"], r["other_id"], r["start_word"], r["end_word"]): r for r in repeated_passages(table(spark, texts)).collect()}
+    assert (3, 1, 3040, 5000) in found and (4, 3, 900, 1000) in found and (2, 1, 90, 2050) in found
+    for (doc, _, start, end), r in found.items():
+        text = dict(texts)[doc]
+        assert text[r["start_char"] : r["end_char"]].replace(",", "").split() == text.replace(",", "").split()[start:end]
+
+
 def test_chains_keep_the_order_in_both_texts():
     segments = [(0, 100, 20), (30, 130, 20), (60, 10, 25), (90, 160, 20)]
     assert best_chains(segments) == [[segments[0], segments[1], segments[3]], [segments[2]]]
