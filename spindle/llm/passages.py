@@ -390,19 +390,25 @@ def _still_open(chains: DataFrame, found: DataFrame) -> DataFrame:
 def _passages(scratch: Scratch, name: str, chains: DataFrame, texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """The passages around some chains: first those that do not wait, then what these leave open."""
 
-    def aligned(part: DataFrame, turn: str, reach: int | None = REACH) -> DataFrame:
+    def around(part: DataFrame, turn: str, reach: int | None) -> DataFrame:
         own = part.join(texts.select("id", "text"), "id").select("id", "other", "chains", "text").mapInArrow(_excerpts(reach), _EXCERPT)
         both = own.join(texts.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other").select(*own.columns, "other_text")
-        found = scratch.save(both.mapInArrow(_aligned(least_words, similarity), _PASSAGE), f"{name}-{turn}")
-        scratch.drop()
+        return scratch.save(both.mapInArrow(_aligned(least_words, similarity), _PASSAGE), f"{name}-{turn}")
+
+    def aligned(part: DataFrame, turn: str) -> DataFrame:
+        found = around(part, turn, REACH)
         cut = found.where("similarity is null").select("id", "other").distinct()
-        if reach is None or cut.isEmpty():
+        complete = cut.isEmpty()
+        scratch.drop()  # Spark keeps the last plan until another has run: only now do its shuffle files go
+        if complete:
             return found
-        return found.where("similarity is not null").unionByName(aligned(part.join(cut, ["id", "other"], "left_semi"), f"{turn}-whole", None))
+        return found.where("similarity is not null").unionByName(around(part.join(cut, ["id", "other"], "left_semi"), f"{turn}-whole", None))
 
     found = aligned(chains.where("not waits"), "first")
     late = scratch.save(_still_open(chains.where("waits"), found), f"{name}-open")
-    if not late.isEmpty():
+    complete = late.isEmpty()
+    scratch.drop()
+    if not complete:
         found = found.unionByName(aligned(late, "late"))
     scratch.drop(f"{name}-open")
     return found
