@@ -88,7 +88,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             if cut:
                 yield rows[:cut]
             rest = rows[cut:]
-    if rest is not None:
+    if rest is not None and len(rest):
         yield rest
 
 
@@ -369,6 +369,24 @@ def _runs(least_words: int):
     return run
 
 
+def _joined_runs(least_words: int):
+    """Chains of a document's equal runs, sorted by the other document, the shift between the two and the place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for m in _documents(batches):
+            apart = (np.diff(m[:, :3], axis=0) != 0).any(axis=1) | (np.diff(m[:, 3]) > least_words)
+            first = np.flatnonzero(np.append(True, apart))
+            last = np.append(first[1:], len(m)) - 1
+            segments: dict[tuple[int, int], list] = {}
+            for (one, other, shift, at), end in zip(m[first].tolist(), m[last, 3].tolist()):
+                segments.setdefault((one, other), []).append((at, at - shift, end - at + least_words))
+            ids, others = zip(*segments)
+            chains = pa.array([best_chains(s) for s in segments.values()], pa.list_(pa.list_(pa.list_(pa.int32()))))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(others, pa.int64()), chains], ["id", "other", "chains"])
+
+    return run
+
+
 def _chains(matches: DataFrame, least_words: int) -> DataFrame:
     """The chains of ``id, other, at, there`` matches, those of two texts together."""
     ordered = matches.select("id", "other", "at", "there").repartition("id").sortWithinPartitions("id", "other", "at", "there")
@@ -434,11 +452,9 @@ def _run_chains(scratch: Scratch, matches: DataFrame, found: DataFrame, texts: D
     runs = scratch.save(by_text.mapInArrow(_runs(least_words), "run long, id long, at int"), "runs")
     first = runs.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     equal = runs.join(first.select("run", "first"), "run").where("id != first.id")
-    # A run stands for seeds along it, close enough to continue one another.
-    steps = F.explode(F.sequence(F.lit(0), F.lit(max(least_words - SEED, 0)), F.lit(WINDOW))).alias("step")
-    points = equal.select("id", F.col("first.id").alias("other"), "at", F.col("first.at").alias("there"), steps)
-    points = points.select("id", "other", (F.col("at") + F.col("step")).alias("at"), (F.col("there") + F.col("step")).alias("there")).distinct()
-    return scratch.save(_still_open(_chains(points, least_words), found).withColumn("waits", F.lit(False)), "run-chains")
+    ordered = equal.select("id", F.col("first.id").alias("other"), (F.col("at") - F.col("first.at")).alias("shift"), "at").repartition("id").sortWithinPartitions("id", "other", "shift", "at")
+    chains = ordered.mapInArrow(_joined_runs(least_words), "id long, other long, chains array<array<array<int>>>")
+    return scratch.save(_still_open(chains, found).withColumn("waits", F.lit(False)), "run-chains")
 
 
 def repeated_passages(
