@@ -10,6 +10,7 @@ from spindle.plans.text import _lower
 from spindle.session import fresh_work_path
 from spindle.sources.sinks import write_quarantine, write_sharded
 from spindle.sources.tables import read_table, table_path
+from spindle.sources.text_files import read_numbered_lines
 
 # Keyword query of the standard search run: one rare, one uncommon and one common term.
 STANDARD_QUERY = "mimabnopa velka lir"
@@ -78,6 +79,17 @@ def run_tfidf_index(spark: SparkSession, input_path: str, output: str, n_files:
     write_sharded(weights, output, line, ["term"], ["term", "doc_id"], n_files)
 
 
+def tfidf_index_report_query(spark: SparkSession, folder: str, n_files: int = 2) -> DataFrame:
+    """The index written as a sharded text report, as read back: each line with its place and what it holds."""
+    out = fresh_work_path(spark, "tfidf-report")
+    run_tfidf_index(spark, table_path(folder, "doc_lines"), f"{out}/report", n_files, f"{out}/quarantine")
+    posting = F.split(F.substring_index("line", "\t", -1), ",")
+    return read_numbered_lines(spark, f"{out}/report").select(
+        "file", "line_no", "line", F.substring_index("line", "\t", 1).alias("term"),
+        posting[0].cast("bigint").alias("doc_id"), posting[1].cast("double").alias("weight"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _WS = "[ \\t\\n\\r\\f]"

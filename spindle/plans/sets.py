@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators import similarity
+from spindle.session import fresh_work_path
 from spindle.sources.sinks import write_report
-from spindle.sources.tables import read_table
+from spindle.sources.tables import read_table, table_path
+from spindle.sources.text_files import read_numbered_lines
 
 STANDARD_THRESHOLD = 0.5
 SELF_JOIN_THRESHOLD = 0.8
@@ -64,6 +66,13 @@ def run_set_similarity_join(spark: SparkSession, r_path: str, s_path: str, outpu
     write_report(pairs, output, line, order_by=["r_id", "s_id"])
 
 
+def set_similarity_join_report_query(spark: SparkSession, folder: str, threshold: float = STANDARD_THRESHOLD) -> DataFrame:
+    """The join written as one text report in numeric order, as read back line by line."""
+    out = fresh_work_path(spark, "set-join-report")
+    run_set_similarity_join(spark, table_path(folder, "r_sets"), table_path(folder, "s_sets"), out, threshold)
+    return read_numbered_lines(spark, out, across_files=True).select("line_no", "line")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _TAGGED = (

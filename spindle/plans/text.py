@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.operators import sketches, text
+from spindle.session import fresh_work_path
 from spindle.sources.sinks import tab_line, write_report, write_sharded, write_table
-from spindle.sources.tables import read_table
+from spindle.sources.tables import read_table, table_path
+from spindle.sources.text_files import read_numbered_lines
 
 CORPUS_COLUMNS = ["line_id", "line"]
 
@@ -154,6 +156,17 @@ def run_relative_frequency(spark: SparkSession, input_path: str, output: str, n_
     write_sharded(rel, output, _pair_line("rel_freq"), ["term1"], ["term1", "term2"], n_files)
 
 
+def relative_frequency_report_query(spark: SparkSession, folder: str, n_files: int = 2) -> DataFrame:
+    """The relative frequencies written as a sharded text report, as read back: each line with its place and what it holds."""
+    out = fresh_work_path(spark, "relative-frequency-report")
+    run_relative_frequency(spark, table_path(folder, "corpus_lines"), out, n_files)
+    pair = F.split(F.substring_index("line", "\t", 1), " ")
+    return read_numbered_lines(spark, out).select(
+        "file", "line_no", "line", pair[0].alias("term1"), pair[1].alias("term2"),
+        F.substring_index("line", "\t", -1).cast("double").alias("rel_freq"),
+    )
+
+
 def run_ranked_relative_frequency(spark: SparkSession, input_path: str, output: str) -> None:
     """Write ``term1 term2 rel_freq`` lines in global order: term1, rel_freq descending, term2."""
     rel = text.relative_frequency(spark.read.parquet(input_path).select(*CORPUS_COLUMNS), "regex", alphabetic=True)
