@@ -176,15 +176,19 @@ def pack(
     """
     schema = "doc_id {}, start long, length long, ids_crc32 long, doc_tokens long, deal long".format(docs.schema[doc_id].dataType.simpleString())
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
-    found = stored(rows.mapInArrow(_pieces(tokenizer, end_id, size, with_ids), schema + ", ids array<int>" * with_ids), "pieces")
+    found = rows.mapInArrow(_pieces(tokenizer, end_id, size, with_ids), schema + ", ids array<int>" * with_ids)
+    found = stored(found.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     groups = max(1, round(found.count() / GROUP_PIECES))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), size)
         return group.assign(sequence_id=group["deal"].iloc[0] % groups * (1 << 32) + bins, offset=offsets).drop(columns="deal")
 
-    out = schema.replace(", deal long", "") + ", ids array<int>" * with_ids + ", sequence_id long, offset long"
-    return found.groupBy(F.pmod("deal", F.lit(groups))).applyInPandas(place, out).withColumnRenamed("doc_id", doc_id)
+    out = schema.replace("deal long", "piece long, sequence_id long, offset long")
+    placed = found.drop("ids").groupBy(F.pmod("deal", F.lit(groups))).applyInPandas(place, out)
+    if with_ids:  # the tokens themselves never pass through Python again
+        placed = placed.join(found.select("piece", "ids"), "piece")
+    return placed.drop("piece").withColumnRenamed("doc_id", doc_id)
 
 
 def sequences(pieces: DataFrame, size: int = SEQUENCE, pad_id: int = 0, doc_id: str = "doc_id") -> DataFrame:
