@@ -68,16 +68,18 @@ def _pairs(arrays: DataFrame, key: str, block: int, positions: bool) -> DataFram
     """All pairs of positions of a line: those within a block, and those between two blocks of a long line.
 
     Both kinds of rows are always spread by line and block before they are expanded, so a long line
-    occupies many tasks whatever the size of the table.
+    occupies many tasks whatever the size of the table. Their number of partitions is given, as adaptive
+    execution would merge them by their bytes, which say little about the pairs to come.
     """
-    inside = _blocks(arrays, key, block).repartition(key, "blk")
+    spread = int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    inside = _blocks(arrays, key, block).repartition(spread, key, "blk")
     firsts = inside.select(key, F.col("blk").alias("blk1"), F.col("blk").alias("blk2"), "part", F.posexplode("part").alias("i", "term1"))
     later = F.slice("part", F.col("i") + 2, F.greatest(F.size("part") - F.col("i") - 1, F.lit(0)))
     within = firsts.select(key, "blk1", "blk2", "i", "term1", (F.col("i") + 1).alias("skipped"), later.alias("others"))
     long = _blocks(arrays.where(F.size("toks") > block), key, block)
     after = long.select(F.col(key).alias("key2"), F.col("blk").alias("blk2"), F.col("part").alias("others"))
     both = long.withColumnRenamed("blk", "blk1").join(after, (F.col(key) == F.col("key2")) & (F.col("blk1") < F.col("blk2")))
-    across = both.repartition(key, "blk1", "blk2").select(
+    across = both.repartition(spread, key, "blk1", "blk2").select(
         key, "blk1", "blk2", F.posexplode("part").alias("i", "term1"), F.lit(0).alias("skipped"), "others"
     )
     pairs = within.unionByName(across)

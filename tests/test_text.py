@@ -105,3 +105,9 @@ def test_pairs_of_a_line_longer_than_a_block(spark):
     found = sorted(tuple(r) for r in text.term_pairs(lines, block=5).collect())
     expected = [(1, i, j, words[i], words[j]) for i in range(23) for j in range(i + 1, 23)]
     assert found == [*expected, (2, 0, 1, "a", "b")]
+
+
+def test_pairs_of_a_small_table_are_made_in_several_tasks(spark):
+    lines = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(40)], "line_id long, line string")
+    pairs = text.term_pairs(lines).select(F.spark_partition_id().alias("task"))
+    assert pairs.distinct().count() > 1
