@@ -170,7 +170,7 @@ def pack(
     ``<doc_id>, start, length, ids_crc32, doc_tokens, sequence_id, offset``: tokens ``start`` to
     ``start + length`` of the document's ``doc_tokens`` lie at ``offset`` in the sequence; the
     checksum covers them as little-endian 32-bit integers. With ``with_ids`` the tokens come along as
-    ``ids``. ``tokenizer`` is the path of a vocabulary file that every executor has. Null and empty
+    ``ids``, and ``group`` numbers the pieces that were packed together. ``tokenizer`` is the path of a vocabulary file that every executor has. Null and empty
     texts consist of the end id alone; a text longer than a sequence is cut; repeated rows are packed
     each for itself; an empty table gives no rows. Other input columns are ignored.
     """
@@ -186,8 +186,12 @@ def pack(
 
     out = schema.replace("deal long", "piece long, sequence_id long, offset long")
     placed = found.drop("ids").groupBy(F.pmod("deal", F.lit(groups))).applyInPandas(place, out)
-    if with_ids:  # the tokens themselves never pass through Python again
-        placed = placed.join(found.select("piece", "ids"), "piece")
+    if with_ids:  # the tokens cross the network once, to their group's task, and never pass through Python again
+        tokens = found.select(F.pmod("deal", F.lit(groups)).alias("group"), "piece", "ids")
+        places = placed.select(F.shiftright("sequence_id", 32).alias("group"), "piece", F.struct(*placed.columns).alias("place"))
+        both = tokens.unionByName(places, allowMissingColumns=True).repartition(2 * groups, "group")
+        met = both.groupBy("group", "piece").agg(*[F.any_value(c, F.lit(True)).alias(c) for c in ("place", "ids")])
+        placed = met.select("place.*", "ids", "group")
     return placed.drop("piece").withColumnRenamed("doc_id", doc_id)
 
 
@@ -195,9 +199,11 @@ def sequences(pieces: DataFrame, size: int = SEQUENCE, pad_id: int = 0, doc_id:
     """``sequence_id, input_ids, length, pieces``: the packed sequences from pieces with ``ids``.
 
     ``input_ids`` are padded to ``size``; ``pieces`` says which tokens of which documents lie where.
+    Pieces that come with their ``group`` are gathered where they are, without another shuffle.
     """
+    keys = [c for c in ("group", "sequence_id") if c in pieces.columns]
     piece = F.struct("offset", F.col(doc_id).alias("doc_id"), "start", "length", "ids")
-    parts = pieces.groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("p"), F.sum("length").alias("length"))
+    parts = pieces.groupBy(*keys).agg(F.array_sort(F.collect_list(piece)).alias("p"), F.sum("length").alias("length"))
     padding = F.array_repeat(F.lit(pad_id), (F.lit(size) - F.col("length")).cast("int"))
     return parts.select(
         "sequence_id",

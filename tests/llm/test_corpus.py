@@ -60,6 +60,14 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert pack(docs.limit(0), path).count() == 0
 
 
+def test_tokens_are_shuffled_once(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = sequences(pack(table(spark, [(1, "some text", None, None)]), path, with_ids=True))
+    plan = packed._jdf.queryExecution().executedPlan().toString().splitlines()
+    carrying = [line for line in plan if "Exchange hashpartitioning" in line]
+    assert len(carrying) == 2 and not any("sequence_id" in line or "piece" in line for line in carrying)
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randrange(0, 40), None, ["a", "b", None, "d"][i % 4]) for i in range(800)] + [(900, None, None, "empty")]
